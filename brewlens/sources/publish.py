@@ -11,6 +11,12 @@ A run that stops before its marker leaves an unmarked folder that no reader
 sees; a rerun writes a fresh version. Several tables can be published together
 with one marker naming all of them (``publish_together``).
 
+Appends add rows without rewriting the table: the new rows form a version of
+their own whose marker ``<n>.<token>.append`` names the batch they came from.
+Readers see the latest full version plus every later append. An append whose
+batch token is already committed is skipped, so a rerun after a stop adds no
+row twice.
+
 Creating one small file is atomic on HDFS and object stores alike; the marker is
 created with the Hadoop FileSystem API that Spark itself uses.
 """
@@ -48,6 +54,20 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def committed_appends(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """``(version, batch token)`` of committed appends, oldest first."""
+    fs, _ = _fs(spark, table)
+    log = _jpath(spark, os.path.join(table, COMMITS))
+    if not fs.exists(log):
+        return []
+    out = []
+    for status in fs.listStatus(log):
+        parts = status.getPath().getName().split(".")
+        if len(parts) == 3 and parts[0].isdigit() and parts[2] == "append":
+            out.append((int(parts[0]), parts[1]))
+    return sorted(out)
+
+
 def current_version(spark: SparkSession, table: str) -> int | None:
     versions = committed_versions(spark, table)
     return versions[-1] if versions else None
@@ -58,24 +78,27 @@ def version_path(table: str, version: int) -> str:
 
 
 def read_published(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """The table as readers see it: its latest committed version."""
+    """The table as readers see it: its latest full version and later appends."""
     v = current_version(spark, table)
     if v is None:
         raise FileNotFoundError(f"no committed version of {table}")
+    paths = [version_path(table, v)] + [version_path(table, a) for a, _ in
+                                        committed_appends(spark, table) if a > v]
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(table, v))
+    return reader.parquet(*paths)
 
 
 def _next_version(spark: SparkSession, table: str) -> int:
     # Time-based and above every existing version, so a rerun never reuses the
     # folder of a run that stopped half-way.
-    last = current_version(spark, table) or 0
+    last = max([current_version(spark, table) or 0]
+               + [a for a, _ in committed_appends(spark, table)])
     return max(last + 1, int(time.time() * 1000))
 
 
-def _commit(spark: SparkSession, table: str, version: int) -> None:
+def _commit(spark: SparkSession, table: str, version: int, suffix: str = "") -> None:
     fs, _ = _fs(spark, table)
-    marker = _jpath(spark, os.path.join(table, COMMITS, str(version)))
+    marker = _jpath(spark, os.path.join(table, COMMITS, f"{version}{suffix}"))
     fs.mkdirs(marker.getParent())
     # createNewFile fails rather than overwrite: one commit per version.
     if not fs.createNewFile(marker):
@@ -140,3 +163,17 @@ def read_published_set(spark: SparkSession, root: str, name: str, schema=None) -
         raise FileNotFoundError(f"no committed version below {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(version_path(os.path.join(root, name), v))
+
+
+def append(spark: SparkSession, df: DataFrame, table: str, token: str) -> int | None:
+    """Append ``df`` to a published table as one step, once per batch ``token``
+    (letters, digits, '-' and '_'). Returns the new version, or None when the
+    batch was already appended."""
+    if any(t == token for _, t in committed_appends(spark, table)):
+        return None
+    if current_version(spark, table) is None:
+        raise FileNotFoundError(f"no committed version of {table} to append to")
+    version = _next_version(spark, table)
+    df.write.mode("errorifexists").parquet(version_path(table, version))
+    _commit(spark, table, version, f".{token}.append")
+    return version
