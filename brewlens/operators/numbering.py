@@ -8,6 +8,11 @@ is spread over several partitions -- and sorted within each partition. Each row'
 number is its offset inside its (key, partition) chunk plus the sizes of the
 same key's chunks in earlier partitions. The chunk table has at most one row per
 (key, partition), so its running totals stay small.
+
+The range-partitioned, tagged rows are checkpointed to the shared checkpoint
+folder before they are used twice (for the chunk sizes and for the rows
+themselves): both uses must see the same partition of every row, and the cut
+lineage also means a lost executor cannot change the numbering.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 PAGE_SIZE = 10
 
 
@@ -35,10 +42,12 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     keys = list(keys)
     n = partitions or _shuffle_partitions(df)
     sort_cols = [F.col(k) for k in keys] + list(order)
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (df.repartitionByRange(n, *sort_cols)
                 .sortWithinPartitions(*sort_cols)
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_seq", F.monotonically_increasing_id()))
+                .withColumn("_seq", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     chunks = (tagged.groupBy(*keys, "_part")
                     .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

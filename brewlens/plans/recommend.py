@@ -159,7 +159,7 @@ def seen_pairs_of(reviews: DataFrame) -> DataFrame:
 
 
 def rebuild_lists(accounts: DataFrame, beers: DataFrame, reviews: DataFrame, k: int = K,
-                  min_reviews: int = MIN_REVIEWS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+                  min_reviews: int = MIN_REVIEWS, seed: int = SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every user's new list in long form ``(user_id, slot, beer_id, source)`` and
     the users whose model picks fell short of ``k`` and were refilled.
 
@@ -233,3 +233,9 @@ def refresh_recommendations(spark: SparkSession, root: str, out_dir: str | None
     table = os.path.join(out_dir, "recommendations")
     publish.publish(spark, wide, table, key="recommendation_user_id")
     return publish.read_published(spark, table, RECOMMENDATIONS)
+
+
+def approx_model_candidates(spark: SparkSession, root: str, k: int = K) -> DataFrame:
+    """Approximate top-``k`` beers per trained user from the fitted factors, scoring
+    each user against a per-group shortlist instead of every beer."""
+    return als.approx_top_k(fit_model(spark, root), k)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,11 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
     Jobs that cut lineage, keep stream progress or stage table versions write
-    below it, so it must be on storage every executor can reach.
+    below it, so it must be on storage every executor can reach. Only a session
+    on a local master, whose executors share the driver's disk, may fall back to
+    a fresh folder in the machine's temporary directory.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="brewlens-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir or call "
