@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from ..functions.scores import tenths
 from ..operators.numbering import number_rows
@@ -39,7 +39,8 @@ STAT_COLUMNS = ["review_count", "overall_sum", "overall_tenths"] + [f"{a}_tenths
 # Declared types of the per-batch statistic changes, so every batch's files agree.
 DELTA_TYPES = {"beer_id": "bigint", "review_count": "bigint", "overall_sum": "decimal(22,1)",
                "overall_tenths": "bigint", **{f"{a}_tenths": "bigint" for a in ASPECTS}}
-DELTAS = StructType.fromDDL(", ".join(f"{c} {t}" for c, t in DELTA_TYPES.items()))
+DELTAS = StructType([StructField(c, DecimalType(22, 1) if t.startswith("decimal") else LongType())
+                     for c, t in DELTA_TYPES.items()])
 
 
 class ReviewFeed:
