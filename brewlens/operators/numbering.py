@@ -27,10 +27,6 @@ from ..session import ensure_checkpoint_dir
 PAGE_SIZE = 10
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... within each group of ``keys`` in ``order``.
@@ -40,10 +36,13 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ``keys`` must not be NULL. With no keys, rows are numbered globally.
     """
     keys = list(keys)
-    n = partitions or _shuffle_partitions(df)
     sort_cols = [F.col(k) for k in keys] + list(order)
     ensure_checkpoint_dir(df.sparkSession)
-    tagged = (df.repartitionByRange(n, *sort_cols)
+    # Without an explicit count the range exchange follows the session's shuffle
+    # partitions and adaptive execution may merge small ranges.
+    ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
+              else df.repartitionByRange(*sort_cols))
+    tagged = (ranged
                 .sortWithinPartitions(*sort_cols)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id())

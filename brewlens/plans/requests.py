@@ -200,39 +200,43 @@ def recommendation_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def list_request_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """For every list request: total matches, page count, and whether the page
-    exists and has neighbours."""
+    exists and has neighbours.
+
+    The requests are read once; each list's size is aggregated once per distinct
+    list (search terms or user) and joined back on ``(route, list key)``."""
     t = Tables(spark, root)
-    api = t.api_requests
-    catalog = catalog_requests(api)
+    routes = ["beer", "beer_rates", "beer_review", "beer_recs"]
+    req = normalise_terms(
+        t.api_requests.where(F.col("route").isin(routes) & F.col("user_id").isNotNull()),
+        F.col("params.beer_name"), F.col("params.beer_style")).select(
+        "request_id", "route", "user_id", *TERMS,
+        requested_page(F.col("params.page")).alias("page"))
+    catalog = req.where(F.col("route") == "beer")
     matches = catalog_matches(t.beers, catalog.select(*TERMS))
-    match_totals = matches.groupBy(*TERMS).agg(F.count(F.lit(1)).alias("total_count"))
-    beer_totals = (catalog.join(match_totals, TERMS, "left")
-                   .select("request_id", "route", "page", "total_count"))
-
-    rates = route_requests(api, "beer_rates").select(
-        "request_id", "route", "page", F.lit(t.beers.count()).cast("bigint").alias("total_count"))
-
-    hist_req = route_requests(api, "beer_review")
-    callers = hist_req.select(F.col("user_id").alias("review_user_id")).distinct()
-    hist = (t.beer_reviews.join(callers, "review_user_id", "left_semi")
-                .join(t.beers.select(F.col("beer_id").alias("review_beer_id")), "review_beer_id",
-                      "left_semi")
-                .groupBy(F.col("review_user_id").alias("user_id"))
-                .agg(F.count(F.lit(1)).alias("total_count")))
-    hist_totals = hist_req.join(hist, "user_id", "left").select(
-        "request_id", "route", "page", "total_count")
-
-    recs_req = route_requests(api, "beer_recs")
-    owners = recs_req.select(F.col("user_id").alias("recommendation_user_id")).distinct()
-    rec_counts = (owned_lists(t.recommendations.join(owners, "recommendation_user_id",
-                                                     "left_semi"), t.accounts)
-                  .groupBy(F.col("recommendation_user_id").alias("user_id"))
-                  .agg(F.count(F.lit(1)).alias("total_count")))
-    rec_totals = recs_req.join(rec_counts, "user_id", "left").select(
-        "request_id", "route", "page", "total_count")
-
-    out = beer_totals.unionByName(rates).unionByName(hist_totals).unionByName(rec_totals)
-    total = F.coalesce("total_count", F.lit(0)).cast("bigint")
+    match_totals = (matches.groupBy(*TERMS).agg(F.count(F.lit(1)).alias("_terms_total"))
+                    .withColumn("route", F.lit("beer")))
+
+    def per_user(route: str, counts: DataFrame) -> DataFrame:
+        return counts.withColumn("route", F.lit(route))
+
+    callers = req.where(F.col("route") == "beer_review").select(
+        F.col("user_id").alias("review_user_id")).distinct()
+    hist = per_user("beer_review", t.beer_reviews.join(callers, "review_user_id", "left_semi")
+                    .join(t.beers.select(F.col("beer_id").alias("review_beer_id")),
+                          "review_beer_id", "left_semi")
+                    .groupBy(F.col("review_user_id").alias("user_id"))
+                    .agg(F.count(F.lit(1)).alias("_user_total")))
+    owners = req.where(F.col("route") == "beer_recs").select(
+        F.col("user_id").alias("recommendation_user_id")).distinct()
+    recs = per_user("beer_recs", owned_lists(
+        t.recommendations.join(owners, "recommendation_user_id", "left_semi"), t.accounts)
+        .groupBy(F.col("recommendation_user_id").alias("user_id"))
+        .agg(F.count(F.lit(1)).alias("_user_total")))
+    catalog_size = t.beers.count()
+    out = (req.join(match_totals, ["route", *TERMS], "left")
+              .join(hist.unionByName(recs), ["route", "user_id"], "left"))
+    total = F.coalesce(F.when(F.col("route") == "beer_rates", F.lit(catalog_size)),
+                       F.col("_terms_total"), F.col("_user_total"), F.lit(0)).cast("bigint")
     out = out.select("request_id", "route", total.alias("total_count"),
                      page_count(total).alias("pages"), F.col("page").cast("int").alias("page"))
     found = (F.col("page") >= 1) & (F.col("page") <= F.col("pages"))
