@@ -53,8 +53,10 @@ def usable_slots(recs: DataFrame, beers: DataFrame, reviews: DataFrame) -> DataF
     Returns ``(rec_id, user_id, slot, beer_id)`` with the original slot number."""
     slots = slot_rows(recs).where(~F.col("repeat"))
     slots = slots.join(beers.select("beer_id"), "beer_id", "left_semi")
+    # Distinct pairs: repeated reviews collapse before the shuffle, so no single
+    # (user, beer) pair can overload the anti-join's right side.
     seen = valid_reviews(reviews).select(F.col("review_user_id").alias("user_id"),
-                                         F.col("review_beer_id").alias("beer_id"))
+                                         F.col("review_beer_id").alias("beer_id")).distinct()
     return slots.join(seen, ["user_id", "beer_id"], "left_anti").select(
         "rec_id", "user_id", "slot", "beer_id")
 

@@ -11,7 +11,7 @@ from ..functions.text import image_url
 from ..operators.lists import slot_rows
 from ..operators.stats import ASPECTS, average_rate, with_catalog_stats
 from ..schemas import TABLES
-from ..session import scratch_path
+from ..session import run_folder, scratch_path
 from ..sources import exports, publish
 from ..sources.tables import Tables
 
@@ -85,7 +85,7 @@ def export_beer_details_json(spark: SparkSession, root: str, out_dir: str | None
     """Write every beer's detail record as JSON Lines; returns the records."""
     t = Tables(spark, root)
     records = detail_records(t.beers, t.beer_reviews).checkpoint(eager=True)
-    path = os.path.join(out_dir or scratch_path(spark, "beer-details"), "beer_details")
+    path = run_folder(out_dir or scratch_path(spark, "exports"), "beer_details")
     exports.write_json_lines(records, path)
     return records
 

@@ -215,11 +215,13 @@ def refresh_recommendations(spark: SparkSession, root: str, out_dir: str | None
     """Rebuild every user's stored top-ten list and publish it.
 
     Writes below ``out_dir`` (default: a fresh folder under the shared checkpoint
-    root): ``recommendations_csv`` (bulk-loader CSV), ``refilled_users`` (ids,
-    ascending, one per line) and the versioned ``recommendations`` table, whose
-    new version becomes visible in one step. Returns the table as published.
+    root): this run's ``recommendations_csv-run-*`` (bulk-loader CSV) and
+    ``refilled_users-run-*`` (ids, ascending, one per line), and a new version of
+    the ``recommendations`` table, which becomes visible in one step. A stopped
+    run leaves the previous version served; a rerun starts over in new folders
+    and publishes once. Returns the table as published.
     """
-    from ..session import scratch_path
+    from ..session import run_folder, scratch_path
     from ..sources import exports, publish
     from ..schemas import RECOMMENDATIONS
     t = Tables(spark, root)
@@ -228,8 +230,8 @@ def refresh_recommendations(spark: SparkSession, root: str, out_dir: str | None
                                                 min_reviews, seed)
     wide = wide_lists(long, everyone).checkpoint(eager=True)
     import os
-    exports.write_recommendations_csv(wide, os.path.join(out_dir, "recommendations_csv"))
-    exports.write_id_list(short_users, os.path.join(out_dir, "refilled_users"))
+    exports.write_recommendations_csv(wide, run_folder(out_dir, "recommendations_csv"))
+    exports.write_id_list(short_users, run_folder(out_dir, "refilled_users"))
     table = os.path.join(out_dir, "recommendations")
     publish.publish(spark, wide, table, key="recommendation_user_id")
     return publish.read_published(spark, table, RECOMMENDATIONS)

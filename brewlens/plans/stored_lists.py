@@ -11,7 +11,7 @@ from ..operators.lists import renumber_slots, slot_rows, to_wide, usable_slots
 from ..operators.refill import refill
 from ..operators.stats import valid_reviews
 from ..schemas import RECOMMENDATIONS, SLOT_COLUMNS, SLOT_COUNT
-from ..session import scratch_path
+from ..session import run_folder, scratch_path
 from ..sources import exports, publish
 from ..sources.tables import Tables
 from .recommend import refill_pool, seen_pairs_of
@@ -71,7 +71,7 @@ def export_refilled_users(spark: SparkSession, root: str, out_dir: str | None =
     """Users with a stored list of fewer than ten usable beers, written as text ids,
     ascending, one per line; returns the ids read back."""
     t = Tables(spark, root)
-    path = os.path.join(out_dir or scratch_path(spark, "refilled-users"), "refilled_users")
+    path = run_folder(out_dir or scratch_path(spark, "exports"), "refilled_users")
     exports.write_id_list(refilled_users_of(t.recommendations, t.beers, t.beer_reviews), path)
     return exports.read_id_list(spark, path)
 
@@ -79,7 +79,7 @@ def export_refilled_users(spark: SparkSession, root: str, out_dir: str | None =
 def export_recommendations_csv(spark: SparkSession, root: str,
                                out_dir: str | None = None) -> DataFrame:
     """The stored lists as one bulk-loader CSV; returns the file read back typed."""
-    path = os.path.join(out_dir or scratch_path(spark, "recommendations-csv"), "recommendations")
+    path = run_folder(out_dir or scratch_path(spark, "exports"), "recommendations_csv")
     exports.write_recommendations_csv(Tables(spark, root).recommendations, path)
     return exports.read_recommendations_csv(spark, path)
 

@@ -73,3 +73,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def session_time_zone(spark: SparkSession | None = None) -> str:
     spark = spark or SparkSession.active()
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def run_folder(base: str, name: str) -> str:
+    """A folder for one run's output below ``base``; a rerun never touches the
+    output of an earlier, possibly interrupted, run."""
+    return os.path.join(base.rstrip("/"), f"{name}-run-{uuid.uuid4().hex[:12]}")

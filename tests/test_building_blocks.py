@@ -118,3 +118,23 @@ def test_review_csv_reader(spark):
     lines = read_review_csv(spark, os.path.join(base, "a.csv")).orderBy("line_no").collect()
     assert [r.line_no for r in lines] == [2, 3]
     assert lines[1].review_time == "2020-01-02 10:00:00" and lines[1].review_overall == ""
+
+
+def test_detail_json_records(spark, odd_root):
+    import json
+
+    from brewlens.plans import catalog, maintenance
+    t = Tables(spark, odd_root)
+    records = {r.beer_id: r.json for r in maintenance.detail_records(t.beers, t.beer_reviews).collect()}
+    profile = {r.beer_id: r for r in catalog.rating_profile(t.beers, t.beer_reviews).collect()}
+    keys = ["id", "beer_name", "beer_style", "brewery_name", "beer_abv", "average_rate",
+            "average_aroma", "average_appearance", "average_palate", "average_taste", "beer_image"]
+    for b in t.beers.collect():
+        obj = json.loads(records[b.beer_id], parse_float=decimal.Decimal)
+        assert list(obj) == keys
+        assert obj["id"] == b.beer_id and obj["beer_name"] == b.beer_name
+        assert obj["beer_abv"] == b.beer_abv
+        p = profile[b.beer_id]
+        for k in keys[5:10]:
+            assert obj[k] == getattr(p, k)
+        assert obj["beer_image"] == "/media/" + (b.beer_image or "images.jpg")
