@@ -80,3 +80,10 @@ def requested_page(page_col) -> Column:
 def page_count(total: Column, page_size: int = PAGE_SIZE) -> Column:
     """Pages a list of ``total`` rows needs: at least one, even when empty."""
     return F.greatest(F.lit(1), F.ceil(total / F.lit(page_size))).cast("bigint")
+
+
+def assign_ids(df: DataFrame, order: Sequence[Column], start: int, name: str) -> DataFrame:
+    """Give rows consecutive ids ``start``, ``start + 1``, ... in ``order`` (which
+    must be a total order), numbering in parallel."""
+    numbered = number_rows(df, [], order, name="_n")
+    return numbered.withColumn(name, (F.lit(start - 1) + F.col("_n")).cast("bigint")).drop("_n")

@@ -17,6 +17,10 @@ Readers see the latest full version plus every later append. An append whose
 batch token is already committed is skipped, so a rerun after a stop adds no
 row twice.
 
+A table can also start from files that already exist elsewhere: ``adopt``
+commits a version whose marker records the source folder, so serving a stored
+table never requires copying it.
+
 Creating one small file is atomic on HDFS and object stores alike; the marker is
 created with the Hadoop FileSystem API that Spark itself uses.
 """
@@ -42,6 +46,7 @@ def _jpath(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Full versions, written or adopted, oldest first."""
     fs, _ = _fs(spark, table)
     log = _jpath(spark, os.path.join(table, COMMITS))
     if not fs.exists(log):
@@ -51,9 +56,46 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
         name = status.getPath().getName()
         if name.isdigit():
             out.append(int(name))
+        elif name.endswith(".adopt") and name.split(".")[0].isdigit():
+            out.append(int(name.split(".")[0]))
     return sorted(out)
 
 
+def _adopted_source(spark: SparkSession, table: str, version: int) -> str | None:
+    fs, _ = _fs(spark, table)
+    marker = _jpath(spark, os.path.join(table, COMMITS, f"{version}.adopt"))
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def adopt(spark: SparkSession, table: str, source: str) -> int:
+    """Commit the existing Parquet data at ``source`` as the first version of
+    ``table`` without copying it. The source must stay unchanged while served."""
+    if current_version(spark, table) is not None:
+        raise RuntimeError(f"{table} already has a version")
+    version = _next_version(spark, table)
+    fs, _ = _fs(spark, table)
+    marker = _jpath(spark, os.path.join(table, COMMITS, f"{version}.adopt"))
+    fs.mkdirs(marker.getParent())
+    tmp = _jpath(spark, os.path.join(table, COMMITS, f"_{version}.adopt.tmp"))
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(source.encode("utf-8")))
+    finally:
+        out.close()
+    # The rename makes the marker appear whole.
+    if not fs.rename(tmp, marker):
+        raise RuntimeError(f"could not commit adopted version of {table}")
+    return version
+
+
 def committed_appends(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     """``(version, batch token)`` of committed appends, oldest first."""
     fs, _ = _fs(spark, table)
@@ -82,8 +124,8 @@ def read_published(spark: SparkSession, table: str, schema=None) -> DataFrame:
     v = current_version(spark, table)
     if v is None:
         raise FileNotFoundError(f"no committed version of {table}")
-    paths = [version_path(table, v)] + [version_path(table, a) for a, _ in
-                                        committed_appends(spark, table) if a > v]
+    base = _adopted_source(spark, table, v) or version_path(table, v)
+    paths = [base] + [version_path(table, a) for a, _ in committed_appends(spark, table) if a > v]
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*paths)
 

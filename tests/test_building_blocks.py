@@ -138,3 +138,33 @@ def test_detail_json_records(spark, odd_root):
         for k in keys[5:10]:
             assert obj[k] == getattr(p, k)
         assert obj["beer_image"] == "/media/" + (b.beer_image or "images.jpg")
+
+
+def test_csv_table_loader(spark):
+    from brewlens.sources.csv_tables import load_csv
+    base = tempfile.mkdtemp(prefix="csvload-")
+    # Made-up catalog rows: a quoted delimiter, a doubled quote, a quoted empty
+    # image and a NULL abv.
+    with open(os.path.join(base, "beers.csv"), "w") as f:
+        f.write("beer_name;beer_style;brewery_name;beer_abv;beer_image\n")
+        f.write('"Dark; Lager";Lager;"Say ""Hi"" Brewing";5.00;a.jpg\n')
+        f.write('Pale;Ale;B;\\N;""\n')
+    rows = load_csv(spark, os.path.join(base, "beers.csv"), "beers", sep=";").collect()
+    assert rows[0].beer_name == "Dark; Lager" and rows[0].brewery_name == 'Say "Hi" Brewing'
+    assert rows[1].beer_abv is None and rows[1].beer_image == ""
+    with open(os.path.join(base, "bad.csv"), "w") as f:
+        f.write("beer_name,beer_style,brewery_name,beer_abv,beer_image\n")
+        f.write("X,Y,Z,not-a-number,a.jpg\n")
+    with pytest.raises(Exception):
+        load_csv(spark, os.path.join(base, "bad.csv"), "beers").collect()
+    with open(os.path.join(base, "accounts.csv"), "w") as f:
+        f.write("username,email,is_superuser,is_staff,is_active,first_name,last_name,date_joined\n")
+        f.write('u@x.io,u@x.io,f,f,t,"","",2020-01-01 00:00:00\n')
+    acc = load_csv(spark, os.path.join(base, "accounts.csv"), "accounts").first()
+    assert acc.is_active is True and acc.is_staff is False and acc.first_name == ""
+    # An unquoted empty field is NULL, which a NOT NULL column rejects.
+    with open(os.path.join(base, "accounts2.csv"), "w") as f:
+        f.write("username,email,is_superuser,is_staff,is_active,first_name,last_name,date_joined\n")
+        f.write("u@x.io,u@x.io,f,f,t,,,2020-01-01 00:00:00\n")
+    with pytest.raises(ValueError):
+        load_csv(spark, os.path.join(base, "accounts2.csv"), "accounts")
