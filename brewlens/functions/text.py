@@ -38,31 +38,39 @@ def strip_space(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def utc_wall_clock(c, spark: SparkSession | None = None) -> Column:
-    """Shift a timestamp so that rendering it in the session time zone shows its UTC
-    wall clock. Identity when the session already runs in UTC."""
-    spark = spark or SparkSession.active()
-    tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
-    c = _col(c)
-    if tz in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        return c
-    return F.to_utc_timestamp(c, tz)
+_DAY_MICROS = 86_400_000_000
+
+
+def _utc_parts(c):
+    """(UTC calendar date, microseconds since UTC midnight) of a timestamp, by
+    integer arithmetic on epoch microseconds: no session time zone, no
+    daylight-saving gaps."""
+    micros = F.unix_micros(_col(c))
+    day = F.floor(micros / F.lit(_DAY_MICROS)).cast("int")
+    return F.date_from_unix_date(day), F.pmod(micros, F.lit(_DAY_MICROS))
 
 
 def iso_utc_text(c, spark: SparkSession | None = None) -> Column:
     """ISO-8601 text in UTC: 'YYYY-MM-DDTHH:MM:SSZ', with '.ffffff' before the Z
     only when the microseconds are not zero."""
-    c = _col(c)
-    wall = utc_wall_clock(c, spark)
-    micros = F.pmod(F.unix_micros(c), F.lit(1_000_000))
-    fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss"),
-                    F.coalesce(fraction, F.lit("")), F.lit("Z"))
+    date, tod = _utc_parts(c)
+    secs = F.floor(tod / F.lit(1_000_000))
+    frac = F.pmod(tod, F.lit(1_000_000))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(secs / 3600)), two(F.pmod(F.floor(secs / 60), F.lit(60))),
+                        two(F.pmod(secs, F.lit(60))))
+    fraction = F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0")))
+    return F.when(_col(c).isNotNull(), F.concat(
+        F.date_format(date, "yyyy-MM-dd"), F.lit("T"), clock, F.coalesce(fraction, F.lit("")),
+        F.lit("Z")))
 
 
 def utc_year(c, spark: SparkSession | None = None) -> Column:
-    return F.year(utc_wall_clock(c, spark))
+    return F.year(_utc_parts(c)[0])
 
 
 def utc_month_text(c, spark: SparkSession | None = None) -> Column:
-    return F.date_format(utc_wall_clock(c, spark), "yyyy-MM")
+    return F.date_format(_utc_parts(c)[0], "yyyy-MM")

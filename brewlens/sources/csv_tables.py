@@ -47,7 +47,7 @@ def load_csv(spark: SparkSession, path: str, table: str, sep: str = ",",
     row is malformed, a NOT NULL column is empty, or a text is too long."""
     df = (spark.read.schema(file_schema(table)).option("header", True).option("sep", sep)
           .option("escape", '"').option("nullValue", NULL_MARK).option("mode", "FAILFAST")
-          .option("multiLine", multi_line).csv(path))
+          .option("multiLine", multi_line).option("timeZone", "UTC").csv(path))
     fields = {f.name: f for f in SCHEMAS[table].fields}
     cols = []
     for c in FILE_COLUMNS[table]:
