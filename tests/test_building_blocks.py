@@ -168,3 +168,19 @@ def test_csv_table_loader(spark):
         f.write("u@x.io,u@x.io,f,f,t,,,2020-01-01 00:00:00\n")
     with pytest.raises(ValueError):
         load_csv(spark, os.path.join(base, "accounts2.csv"), "accounts")
+
+
+def test_utc_text_ignores_session_zone(spark):
+    from brewlens.functions.text import utc_month_text, utc_year
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:39 UTC on 2020-03-08 falls in New York's daylight-saving gap.
+        df = spark.sql("SELECT timestamp_micros(1583635149000000) AS t, "
+                       "timestamp_micros(-1) AS u")
+        r = df.select(iso_utc_text("t").alias("a"), iso_utc_text("u").alias("b"),
+                      utc_year("u").alias("y"), utc_month_text("t").alias("m")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.a == "2020-03-08T02:39:09Z"
+    assert r.b == "1969-12-31T23:59:59.999999Z" and r.y == 1969 and r.m == "2020-03"
