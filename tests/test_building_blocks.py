@@ -184,3 +184,9 @@ def test_utc_text_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert r.a == "2020-03-08T02:39:09Z"
     assert r.b == "1969-12-31T23:59:59.999999Z" and r.y == 1969 and r.m == "2020-03"
+
+
+def test_job_names_resolve():
+    from brewlens.jobs import JOB_NAMES, job
+    assert len(JOB_NAMES) == len(set(JOB_NAMES)) == 64
+    assert all(callable(job(n)) for n in JOB_NAMES)
