@@ -5,22 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from brewlens.plans import (catalog, imports, maintenance, oracles, recommend, reports, requests,
-                            stored_lists, writes)
-from brewlens.streaming import deletes
+from brewlens.jobs import job
+from brewlens.plans import oracles
 
 from .compare import diff, duck
 
-MODULES = [catalog, reports, requests, recommend, stored_lists, writes, maintenance, imports,
-           deletes]
-
-
-def job(name):
-    for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
-    raise LookupError(name)
-
 
 NAMES = sorted(oracles.oracle_queries())
 
