@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.text import image_url, iso_utc_text
 from ..operators.numbering import number_rows, page_count, requested_page, with_page
 from ..operators.search import NAME_TERM, STYLE_TERM, normalise_terms, search_catalog
-from ..operators.stats import ASPECTS, average_rate, beer_review_stats
+from ..operators.stats import ASPECTS, average_rate, beer_review_stats, with_catalog_stats
 from ..schemas import SLOT_COLUMNS
 from ..sources.tables import Tables
 from .catalog import ranked_catalog
@@ -73,27 +73,25 @@ def beer_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def beer_detail_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every beer detail request: the beer's facts, five average scores and the
-    caller's latest review id of it."""
+    caller's latest review id of it.
+
+    Per-beer statistics come from one partially aggregated pass over the reviews
+    (one row per beer and task before the shuffle); the caller's own review is
+    looked up only for the (user, beer) pairs requested."""
     t = Tables(spark, root)
     req = (t.api_requests.where((F.col("route") == "beer_detail") & F.col("user_id").isNotNull()
                                 & F.col("beer_id").isNotNull())
            .select("request_id", "user_id", "beer_id"))
-    beers = t.beers.join(req.select("beer_id").distinct(), "beer_id", "left_semi")
-    reviews = t.beer_reviews.join(
-        req.select(F.col("beer_id").alias("review_beer_id")).distinct(), "review_beer_id",
-        "left_semi")
-    stats = beer_review_stats(reviews, aspects=True)
-    facts = beers.join(stats, "beer_id", "left").withColumn(
-        "review_count", F.coalesce("review_count", F.lit(0)))
-    facts = facts.select("beer_id", "beer_name", "beer_style", "brewery_name", "beer_abv",
-                         average_rate().alias("average_rate"),
-                         *[average_rate(a).alias(f"average_{a}") for a in ASPECTS],
-                         image_url("beer_image").alias("beer_image"))
+    facts = with_catalog_stats(t.beers, t.beer_reviews, aspects=True).select(
+        "beer_id", "beer_name", "beer_style", "brewery_name", "beer_abv",
+        average_rate().alias("average_rate"),
+        *[average_rate(a).alias(f"average_{a}") for a in ASPECTS],
+        image_url("beer_image").alias("beer_image"))
     pairs = req.select("user_id", "beer_id").distinct()
-    own = (reviews.select(F.col("review_user_id").alias("user_id"),
-                          F.col("review_beer_id").alias("beer_id"), "review_id")
-                  .join(pairs, ["user_id", "beer_id"], "left_semi")
-                  .groupBy("user_id", "beer_id").agg(F.max("review_id").alias("is_reviewed")))
+    own = (t.beer_reviews.select(F.col("review_user_id").alias("user_id"),
+                                 F.col("review_beer_id").alias("beer_id"), "review_id")
+           .join(pairs, ["user_id", "beer_id"], "left_semi")
+           .groupBy("user_id", "beer_id").agg(F.max("review_id").alias("is_reviewed")))
     out = req.join(facts, "beer_id").join(own, ["user_id", "beer_id"], "left")
     return out.select("request_id", "user_id", "beer_id", "beer_name", "beer_style",
                       "brewery_name", "beer_abv", "average_rate",
