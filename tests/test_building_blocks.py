@@ -190,3 +190,24 @@ def test_job_names_resolve():
     from brewlens.jobs import JOB_NAMES, job
     assert len(JOB_NAMES) == len(set(JOB_NAMES)) == 64
     assert all(callable(job(n)) for n in JOB_NAMES)
+
+
+def test_refill_exhausts_a_dense_users_pool_in_chunks(spark, monkeypatch):
+    from brewlens.operators import refill as refill_module
+    monkeypatch.setattr(refill_module, "CHUNK", 7)
+    lists = spark.createDataFrame([(1, 10, 0), (2, 20, 3), (3, 30, 10)],
+                                  "list_id long, user_id long, kept_count long")
+    kept = spark.createDataFrame([(2, 5), (2, 6), (2, 7)], "list_id long, beer_id long")
+    # User 10 has rated all but five pool beers; user 30's list is already full.
+    seen = spark.createDataFrame([(10, b) for b in range(95)], "user_id long, beer_id long")
+    pool = spark.range(100).withColumnRenamed("id", "beer_id")
+    out = refill_module.refill(lists, kept, seen, pool, seed=42, key="list_id").collect()
+    by_list = {}
+    for r in out:
+        by_list.setdefault(r.list_id, []).append((r.fill_rank, r.beer_id))
+    assert sorted(b for _, b in by_list[1]) == [95, 96, 97, 98, 99]
+    assert sorted(k for k, _ in by_list[1]) == [1, 2, 3, 4, 5]
+    assert len(by_list[2]) == 7 and not {b for _, b in by_list[2]} & {5, 6, 7}
+    assert 3 not in by_list
+    again = refill_module.refill(lists, kept, seen, pool, seed=42, key="list_id").collect()
+    assert sorted(again) == sorted(out)
