@@ -138,50 +138,72 @@ def rating_matrix_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of stored reviews breaking each rule the site does not enforce."""
+    """Counts of stored reviews breaking each rule the site does not enforce.
+
+    Nothing joins the review table row by row: score checks are one aggregation,
+    repeats are the reviews beyond one per (user, beer) pair, and unknown users or
+    beers are found among per-id counts before matching them to the catalog."""
     t = Tables(spark, root)
     r = t.beer_reviews
-    users = t.accounts.select(F.col("user_id").alias("review_user_id"), F.lit(True).alias("_u"))
-    beers = t.beers.select(F.col("beer_id").alias("review_beer_id"), F.lit(True).alias("_b"))
-    firsts = r.groupBy("review_user_id", "review_beer_id").agg(F.min("review_id").alias("_first"))
-    flagged = (r.join(users, "review_user_id", "left").join(beers, "review_beer_id", "left")
-                .join(firsts, ["review_user_id", "review_beer_id"]))
-    out_of_range = {a: ~F.col(f"review_{a}").between(1, 5) for a in ASPECTS}
-    checks = [("overall_below_1", F.col("review_overall") < 1)] + \
-        [(f"{a}_out_of_range", out_of_range[a]) for a in ASPECTS] + \
-        [("repeat_review", F.col("review_id") > F.col("_first")),
-         ("unknown_user", F.col("_u").isNull()),
-         ("unknown_beer", F.col("_b").isNull())]
-    counts = flagged.agg(*[F.count(F.when(cond, True)).alias(name) for name, cond in checks])
-    stack = ", ".join(f"'{name}', `{name}`" for name, _ in checks)
-    return counts.select(F.expr(f"stack({len(checks)}, {stack}) as (check_name, failing_rows)"))
+    row_checks = r.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(F.col("review_overall") < 1, True)).alias("overall_below_1"),
+        *[F.count(F.when(~F.col(f"review_{a}").between(1, 5), True)).alias(f"{a}_out_of_range")
+          for a in ASPECTS])
+    pairs = r.select("review_user_id", "review_beer_id").distinct().agg(
+        F.count(F.lit(1)).alias("_pairs"))
+    per_user = r.groupBy(F.col("review_user_id").alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
+    per_beer = r.groupBy(F.col("review_beer_id").alias("beer_id")).agg(F.count(F.lit(1)).alias("n"))
+    unknown_user = per_user.join(t.accounts.select("user_id"), "user_id", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_user"))
+    unknown_beer = per_beer.join(t.beers.select("beer_id"), "beer_id", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_beer"))
+    names = (["overall_below_1"] + [f"{a}_out_of_range" for a in ASPECTS]
+             + ["repeat_review", "unknown_user", "unknown_beer"])
+    # Four one-row summaries stacked and folded into one row.
+    parts = [row_checks, pairs, unknown_user, unknown_beer]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    folded = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+    folded = folded.withColumn("repeat_review", F.col("_rows") - F.col("_pairs"))
+    stack = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
+    return folded.select(F.expr(f"stack({len(names)}, {stack}) as (check_name, failing_rows)"))
 
 
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:
-    """Every user or beer reference from reviews or stored lists to a missing row."""
+    """Every user or beer reference from reviews or stored lists to a missing row.
+
+    Missing ids are found among the distinct ids first; only the rows naming one
+    of them are then picked out, so the full tables are never shuffled against
+    the catalog."""
     t = Tables(spark, root)
     r = t.beer_reviews
-    refs = (r.select(F.lit("beer_reviews").alias("table_name"), F.col("review_id").alias("row_id"),
-                     F.lit("review_user_id").alias("column_name"),
-                     F.col("review_user_id").alias("ref_id"), F.lit("user").alias("_kind"))
-             .unionByName(r.select(F.lit("beer_reviews"), "review_id", F.lit("review_beer_id"),
-                                   "review_beer_id", F.lit("beer")).toDF(
-                 "table_name", "row_id", "column_name", "ref_id", "_kind")))
     recs = t.recommendations
-    refs = refs.unionByName(recs.select(
-        F.lit("recommendations").alias("table_name"), F.col("rec_id").alias("row_id"),
-        F.lit("recommendation_user_id").alias("column_name"),
-        F.col("recommendation_user_id").alias("ref_id"), F.lit("user").alias("_kind")))
-    slots = slot_rows(recs).select(
+    refs = [
+        (r, "beer_reviews", "review_id", "review_user_id", "user"),
+        (r, "beer_reviews", "review_id", "review_beer_id", "beer"),
+        (recs, "recommendations", "rec_id", "recommendation_user_id", "user"),
+    ]
+    slot_refs = slot_rows(recs).select(
         F.lit("recommendations").alias("table_name"), F.col("rec_id").alias("row_id"),
         F.concat(F.lit("top"), F.col("slot").cast("string"), F.lit("_beer_id")).alias("column_name"),
-        F.col("beer_id").alias("ref_id"), F.lit("beer").alias("_kind"))
-    refs = refs.unionByName(slots)
-    users = t.accounts.select(F.col("user_id").alias("ref_id"), F.lit("user").alias("_kind"))
-    beers = t.beers.select(F.col("beer_id").alias("ref_id"), F.lit("beer").alias("_kind"))
-    missing = refs.join(users.unionByName(beers), ["ref_id", "_kind"], "left_anti")
-    return missing.select("table_name", "row_id", "column_name",
-                          F.col("ref_id").alias("missing_id"))
+        F.col("beer_id").alias("missing_id"))
+    users = t.accounts.select(F.col("user_id").alias("missing_id"))
+    beers = t.beers.select(F.col("beer_id").alias("missing_id"))
+    out = None
+    for df, table, key, col, kind in refs:
+        known = users if kind == "user" else beers
+        missing = (df.select(F.col(col).alias("missing_id")).distinct()
+                     .join(known, "missing_id", "left_anti"))
+        rows = (df.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"),
+                          F.lit(col).alias("column_name"), F.col(col).alias("missing_id"))
+                  .join(missing, "missing_id", "left_semi"))
+        out = rows if out is None else out.unionByName(rows)
+    missing_slot_beers = (slot_refs.select("missing_id").distinct()
+                          .join(beers, "missing_id", "left_anti"))
+    out = out.unionByName(slot_refs.join(missing_slot_beers, "missing_id", "left_semi"))
+    return out.select("table_name", "row_id", "column_name", "missing_id")
 
 
 def email_conflicts(spark: SparkSession, root: str) -> DataFrame:
