@@ -55,8 +55,10 @@ def beer_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     req = catalog_requests(t.api_requests).select("request_id", *TERMS, "page")
     matches = catalog_matches(t.beers, req)
-    totals = matches.groupBy(*TERMS).agg(F.count(F.lit(1)).alias("total_count"))
     numbered = number_rows(matches, TERMS, [F.asc("beer_id")])
+    # The last position of a search is its size; read from the numbered rows so
+    # the search runs once.
+    totals = numbered.groupBy(*TERMS).agg(F.max("position").alias("total_count"))
     pages = paged(numbered, TERMS, req.select(*TERMS, "page").distinct())
     beers = t.beers.select("beer_id", "beer_name", "beer_style", "beer_image")
     stats = beer_review_stats(t.beer_reviews, aspects=False)
@@ -144,8 +146,8 @@ def review_history_pages(spark: SparkSession, root: str) -> DataFrame:
     req = route_requests(t.api_requests, "beer_review").select("request_id", "user_id", "page")
     callers = req.select(F.col("user_id").alias("review_user_id")).distinct()
     reviews = t.beer_reviews.join(callers, "review_user_id", "left_semi")
-    h = history_rows(reviews, t.beers).persist()
-    totals = h.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_count"))
+    h = history_rows(reviews, t.beers)
+    totals = h.groupBy("user_id").agg(F.max("position").alias("total_count"))
     pages = paged(h, ["user_id"], req.select("user_id", "page").distinct())
     out = req.join(pages, ["user_id", "page"]).join(totals, "user_id")
     return out.select("request_id", F.col("page_position").alias("position"), "total_count",
@@ -186,8 +188,8 @@ def recommendation_pages(spark: SparkSession, root: str) -> DataFrame:
     callers = req.select(F.col("user_id").alias("recommendation_user_id")).distinct()
     rows = owned_lists(t.recommendations.join(callers, "recommendation_user_id", "left_semi"),
                        t.accounts).withColumnRenamed("recommendation_user_id", "user_id")
-    totals = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_count"))
     numbered = number_rows(rows, ["user_id"], [F.asc("rec_id")])
+    totals = numbered.groupBy("user_id").agg(F.max("position").alias("total_count"))
     pages = paged(numbered, ["user_id"], req.select("user_id", "page").distinct())
     out = req.join(pages, ["user_id", "page"]).join(totals, "user_id")
     return out.select("request_id", F.col("page_position").alias("position"), "total_count",
