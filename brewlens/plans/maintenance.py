@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import image_url
 from ..operators.lists import slot_rows
 from ..operators.stats import ASPECTS, average_rate, with_catalog_stats
-from ..schemas import TABLES
 from ..session import run_folder, scratch_path
 from ..sources import exports, publish
 from ..sources.tables import Tables
@@ -89,5 +86,3 @@ def export_beer_details_json(spark: SparkSession, root: str, out_dir: str | None
     exports.write_json_lines(records, path)
     return records
 
-
-__all__ = ["cascade", "cascade_deletes", "detail_records", "export_beer_details_json", "TABLES"]

@@ -3,7 +3,9 @@ that rebuilds every user's stored top-ten list."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import model as als
@@ -11,7 +13,9 @@ from ..operators.lists import to_wide
 from ..operators.numbering import number_rows
 from ..operators.refill import refill
 from ..operators.stats import beer_review_stats, mean_overall, valid_reviews
-from ..session import ensure_checkpoint_dir
+from ..schemas import RECOMMENDATIONS, SLOT_COLUMNS
+from ..session import ensure_checkpoint_dir, run_folder, scratch_path
+from ..sources import exports, publish
 from ..sources.tables import Tables
 
 MIN_REVIEWS = 1000
@@ -174,7 +178,6 @@ def rebuild_lists(accounts: DataFrame, beers: DataFrame, reviews: DataFrame, k:
     fitted = als.train(ratings)
     seen = seen_pairs_of(reviews)
     picks = fitted.top_k(k).join(seen, ["user_id", "beer_id"], "left_anti")
-    from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("beer_id"))
     picks = (picks.withColumn("slot", F.row_number().over(w).cast("int"))
                   .select("user_id", "slot", "beer_id", F.lit("model").alias("source"))
@@ -204,7 +207,6 @@ def wide_lists(long: DataFrame, everyone: DataFrame) -> DataFrame:
     is empty still get a row of NULL slots."""
     wide = everyone.join(to_wide(long, ["user_id"]), "user_id", "left")
     numbered = number_rows(wide, [], [F.asc("user_id")], name="rec_id")
-    from ..schemas import SLOT_COLUMNS
     return numbered.select("rec_id", F.col("user_id").alias("recommendation_user_id"),
                            *SLOT_COLUMNS)
 
@@ -221,15 +223,11 @@ def refresh_recommendations(spark: SparkSession, root: str, out_dir: str | None
     run leaves the previous version served; a rerun starts over in new folders
     and publishes once. Returns the table as published.
     """
-    from ..session import run_folder, scratch_path
-    from ..sources import exports, publish
-    from ..schemas import RECOMMENDATIONS
     t = Tables(spark, root)
     out_dir = out_dir or scratch_path(spark, "refresh")
     long, everyone, short_users = rebuild_lists(t.accounts, t.beers, t.beer_reviews, k,
                                                 min_reviews, seed)
     wide = wide_lists(long, everyone).checkpoint(eager=True)
-    import os
     exports.write_recommendations_csv(wide, run_folder(out_dir, "recommendations_csv"))
     exports.write_id_list(short_users, run_folder(out_dir, "refilled_users"))
     table = os.path.join(out_dir, "recommendations")

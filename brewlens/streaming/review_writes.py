@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from ..functions.scores import tenths
 from ..operators.numbering import number_rows
-from ..operators.stats import ASPECTS, beer_review_stats
+from ..operators.stats import ASPECTS, average_rate, beer_review_stats, mean_overall
 from ..operators.validation import SCORE_FIELDS, accepted, check_reviews
 from ..schemas import REVIEWS
 from ..session import ensure_checkpoint_dir, scratch_path
@@ -60,8 +60,8 @@ class ReviewFeed:
         ensure_table(spark, self.applied, request_log_schema())
         if track_stats:
             ensure_table(spark, self.deltas, DELTAS)
-        from ..operators.validation import check_reviews as _c
-        rejects_schema = _c(self.t.review_requests.limit(0), self.t.beers, self.t.beer_reviews) \
+        rejects_schema = check_reviews(self.t.review_requests.limit(0), self.t.beers,
+                                       self.t.beer_reviews) \
             .select("request_id", "action", "payload", "errors").schema
         ensure_table(spark, self.rejects, rejects_schema)
 
@@ -137,7 +137,6 @@ class ReviewFeed:
         deltas = publish.read_published(self.spark, self.deltas, DELTAS)
         sums = base.unionByName(deltas).groupBy("beer_id").agg(
             *[F.sum(c).alias(c) for c in STAT_COLUMNS])
-        from ..operators.stats import average_rate, mean_overall
         out = self.t.beers.select("beer_id").join(sums, "beer_id", "left").withColumn(
             "review_count", F.coalesce("review_count", F.lit(0)).cast("bigint"))
         return out.select("beer_id", "review_count", mean_overall().alias("mean_overall"),
