@@ -106,3 +106,18 @@ def test_refill_is_seeded_and_valid(spark, small_root):
         assert all(b in pool and (u, b) not in seen for u, b in zip(fills.user_id, fills.beer_id))
         unseen = {b for b in pool if (g.user_id.iloc[0], b) not in seen} - set(kept.beer_id)
         assert len(g) == min(10, len(kept) + len(unseen))
+
+
+def test_model_handles_64_bit_ids(spark):
+    big = 2 ** 40
+    # Made-up ratings whose ids do not fit in 32 bits.
+    rows = [(big + u, big * 3 + b, float(1 + (u * b) % 5)) for u in range(12) for b in range(9)
+            if (u + b) % 3]
+    ratings = spark.createDataFrame(rows, "user_id long, beer_id long, rating double")
+    fitted = als.train(ratings, max_iter=5)
+    f = fitted.factors()
+    users = {r.id for r in f.where("side = 'user'").collect()}
+    assert users == {r[0] for r in rows}
+    top = fitted.top_k(3).collect()
+    assert {r.beer_id for r in top} <= {r[1] for r in rows}
+    assert all(r.user_id >= big for r in top)
