@@ -218,3 +218,17 @@ def append(spark: SparkSession, df: DataFrame, table: str, token: str) -> int |
     df.write.mode("errorifexists").parquet(version_path(table, version))
     _commit(spark, table, version, f".{token}.append")
     return version
+
+
+def compact(spark: SparkSession, table: str, max_appends: int = 50, schema=None) -> int | None:
+    """Fold the appends after the latest full version into a new full version once
+    there are more than ``max_appends`` of them, so readers open few folders.
+    Later appends keep working; readers switch in one step as for ``publish``.
+    Returns the new version, or None when there was nothing to do."""
+    current = current_version(spark, table)
+    if current is None:
+        return None
+    pending = [a for a, _ in committed_appends(spark, table) if a > current]
+    if len(pending) <= max_appends:
+        return None
+    return publish(spark, read_published(spark, table, schema), table)

@@ -75,5 +75,7 @@ def request_log_schema():
 
 
 def mark_applied(spark: SparkSession, batch: DataFrame, log: str, token: str) -> None:
+    """Record the batch's request ids, and fold the log once many batches piled up."""
     publish.append(spark, batch.select("request_id").distinct(), log, token)
+    publish.compact(spark, log, schema=request_log_schema())
 

@@ -211,3 +211,15 @@ def test_refill_exhausts_a_dense_users_pool_in_chunks(spark, monkeypatch):
     assert 3 not in by_list
     again = refill_module.refill(lists, kept, seen, pool, seed=42, key="list_id").collect()
     assert sorted(again) == sorted(out)
+
+
+def test_compaction_keeps_rows_and_later_appends(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="compact-"), "t")
+    publish.publish(spark, spark.createDataFrame([(0,)], "k long"), table)
+    for i in range(1, 5):
+        publish.append(spark, spark.createDataFrame([(i,)], "k long"), table, f"b{i}")
+    assert publish.compact(spark, table, max_appends=10) is None
+    assert publish.compact(spark, table, max_appends=2) is not None
+    publish.append(spark, spark.createDataFrame([(9,)], "k long"), table, "b9")
+    assert publish.append(spark, spark.createDataFrame([(9,)], "k long"), table, "b9") is None
+    assert sorted(r.k for r in publish.read_published(spark, table).collect()) == [0, 1, 2, 3, 4, 9]
