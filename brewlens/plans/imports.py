@@ -45,7 +45,7 @@ def check_files(lines: DataFrame, accounts: DataFrame, beers: DataFrame) -> tupl
 def import_lines(lines: DataFrame, accounts: DataFrame, beers: DataFrame,
                  reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Review rows for the lines of clean files, ids continuing after the highest
-    stored review id in (file, line) order, and the rejected files."""
+    review id in ``reviews`` in (file, line) order, and the rejected files."""
     good, rejected = check_files(lines, accounts, beers)
     base = max_id(reviews, "review_id")
     numbered = number_rows(good, [], [F.asc("source_file"), F.asc("line_no")], name="_n")
@@ -66,11 +66,14 @@ def import_review_files(spark: SparkSession, root: str, served: str | None = Non
     if publish.current_version(spark, log) is not None:
         done = publish.read_published(spark, log).select("source_file")
         lines = lines.join(done, "source_file", "left_anti")
-    rows, rejected = import_lines(lines, t.accounts, t.beers, t.beer_reviews)
+    # The batch is named by its input, so a rerun after a stop recognises an
+    # append it already committed.
+    batch = lines.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("source_file").alias("f"),
+                      F.min("source_file").alias("lo"), F.max("source_file").alias("hi")).first()
+    token = "import-" + hashlib.sha1(repr(tuple(batch)).encode()).hexdigest()[:16]
+    served_reviews = publish.read_published(spark, table, REVIEWS)
+    rows, rejected = import_lines(lines, t.accounts, t.beers, served_reviews)
     rows = rows.checkpoint(eager=True)
-    token = "import-" + hashlib.sha1(
-        ",".join(str(x) for x in rows.agg(F.count(F.lit(1)), F.min("review_id"),
-                                          F.max("review_id")).first()).encode()).hexdigest()[:16]
     report = os.path.join(os.path.dirname(table), "import_rejects", token)
     if publish.current_version(spark, report) is None:
         publish.publish(spark, rejected, report)
