@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,19 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, str], None], stat
         col, delay = watermark
         stream = stream.withWatermark(col, delay).dropDuplicatesWithinWatermark(["request_id"])
 
+    spark = stream.sparkSession
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"batch-{batch_id}")
+        # Batches that only move the watermark carry no requests.
+        if batch.isEmpty():
+            return
+        # Spark plans a micro-batch without adaptive execution. The batch is
+        # staged as Parquet (a fresh folder per attempt) and read back in the
+        # caller's session, so the batch's joins and aggregations are planned
+        # adaptively and a replay reads a durable copy.
+        staged = os.path.join(state_dir, "staged", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
+        batch.write.mode("errorifexists").parquet(staged)
+        handle(spark.read.schema(batch.schema).parquet(staged), f"batch-{batch_id}")
 
     writer = (stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))

@@ -6,18 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.validation import check_signups
 from ..plans.recommend import MIN_REVIEWS, best_rated, list_as_literal
 from ..plans.writes import new_accounts
-from ..schemas import SLOT_COLUMNS
+from ..schemas import ACCOUNTS, SLOT_COLUMNS
 from ..session import ensure_checkpoint_dir, scratch_path
 from ..sources import publish
 from ..sources.tables import Tables
 from .feeds import ensure_table, fresh_requests, mark_applied, read_table_stream, request_log_schema, run_stream
 
-REGISTERED_COLUMNS = ["user_id", "username", "email", "date_joined", "is_superuser", "is_staff",
-                      "is_active", "first_name", "last_name", "rec_id", *SLOT_COLUMNS]
+# Accounts registered by the feed, each with its starter list.
+REGISTERED = StructType(list(ACCOUNTS.fields) + [StructField("rec_id", LongType(), True)]
+                        + [StructField(c, LongType(), True) for c in SLOT_COLUMNS])
 LATE_DELAY = "3 days"
 
 
@@ -34,9 +36,7 @@ def stream_signups(spark: SparkSession, root: str, state_dir: str | None = None,
     registered = os.path.join(state_dir, "registered")
     applied = os.path.join(state_dir, "applied")
     rejected = os.path.join(state_dir, "rejected")
-    empty = new_accounts(check_signups(t.signup_requests.limit(0), t.accounts),
-                         t.accounts, t.recommendations, starter)
-    ensure_table(spark, registered, empty.schema)
+    ensure_table(spark, registered, REGISTERED)
     ensure_table(spark, applied, request_log_schema())
     ensure_table(spark, rejected, check_signups(t.signup_requests.limit(0), t.accounts)
                  .select("request_id", "payload", "errors").schema)
@@ -49,7 +49,7 @@ def stream_signups(spark: SparkSession, root: str, state_dir: str | None = None,
         recs_now = t.recommendations.select("rec_id").unionByName(done.select("rec_id"))
         checked = check_signups(reqs, accounts_now).checkpoint(eager=True)
         rows = new_accounts(checked, accounts_now, recs_now, starter)
-        publish.append(spark, rows, registered, token)
+        publish.append(spark, rows.select(*REGISTERED.fieldNames()), registered, token)
         publish.append(spark, checked.where(F.size("errors") > 0).select(
             "request_id", "payload", "errors"), rejected, token)
         mark_applied(spark, reqs, applied, token)
