@@ -171,3 +171,36 @@ def test_import_matches_rules(spark, request, root_name):
     top = t.beer_reviews.agg({"review_id": "max"}).first()[0]
     assert list(got.review_id) == list(range(top + 1, top + 1 + len(got)))
     assert isinstance(got, pd.DataFrame)
+
+
+def test_creates_in_two_batches_equal_one_batch(spark, small_root, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from brewlens.sources import publish
+    from brewlens.schemas import REVIEWS
+    t = Tables(spark, small_root)
+    requests = t.review_requests
+    cut = requests.agg(F.percentile_approx("request_id", 0.5)).first()[0]
+    roots = []
+    for i, part in enumerate([requests.where(F.col("request_id") <= cut),
+                              requests.where(F.col("request_id") > cut)]):
+        root = tmp_path / f"batch{i}"
+        root.mkdir()
+        for name in ["beers", "beer_reviews"]:
+            os.symlink(os.path.join(small_root, f"{name}.parquet"), root / f"{name}.parquet")
+        part.write.parquet(str(root / "review_requests.parquet"))
+        roots.append(str(root))
+    served = str(tmp_path / "served" / "beer_reviews")
+    for root in roots:
+        writes.apply_review_creates(spark, root, served)
+    again = writes.apply_review_creates(spark, roots[1], served)
+    assert again.count() > 0
+    stepwise = publish.read_published(spark, served, REVIEWS)
+    whole = writes.apply_review_creates(spark, small_root, str(tmp_path / "one" / "beer_reviews"))
+    base = t.beer_reviews.count()
+    assert stepwise.count() == base + whole.count()
+    cols = [f.name for f in REVIEWS.fields]
+    assert sorted(stepwise.join(t.beer_reviews.select("review_id"), "review_id", "left_anti")
+                  .select(*cols).collect()) == sorted(whole.select(*cols).collect())
