@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic jobs, stated in plain SQL for DuckDB.
+"""Expected-result SQL for the deterministic jobs, in plain SQL for DuckDB.
 
 Each ``sql/<job>.sql`` file computes what the job of that name returns, over
 the tables registered as views under their names. Tests run the job on Spark and

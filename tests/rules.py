@@ -1,5 +1,5 @@
-"""Plain-Python statements of the write rules, row by row, used as brute-force
-references for the Spark jobs on small inputs."""
+"""Plain-Python statements of the write rules, row by row: brute-force expected
+results for the Spark jobs on small inputs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL returns, on the small tables
+"""Every job with expected-result SQL returns what the SQL returns, on the small tables
 and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations

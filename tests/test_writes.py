@@ -12,7 +12,7 @@ from brewlens.operators.validation import check_reviews, check_signups, error_ro
 from brewlens.plans import imports, writes
 from brewlens.sources.tables import Tables
 
-from . import reference_rules as ref
+from . import rules as ref
 
 
 def _errors_by_request(df):
