@@ -26,14 +26,16 @@ def tenths(c) -> Column:
 
 def half_even_tenths(total_tenths, count) -> Column:
     """Round ``total_tenths / count`` half to even to a whole number of tenths and
-    return it as decimal(4,1). NULL when ``count`` is 0 or NULL."""
+    return it as decimal(4,1). NULL when ``count`` is 0 or NULL, and when the mean
+    does not fit the display type (|mean| >= 1000, only possible with stored
+    scores far out of range), so one such beer cannot fail a whole job."""
     s, n = _col(total_tenths), _col(count)
     r = F.pmod(s, n)
     q = (s - r).cast("decimal(38,0)") / n.cast("decimal(38,0)")
     q = q.cast("bigint")
     up = (2 * r > n) | ((2 * r == n) & (F.pmod(q, F.lit(2)) == 1))
     rounded = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
-    shown = (rounded.cast("decimal(20,0)") / F.lit(10).cast("decimal(20,0)")).cast(DISPLAY_TYPE)
+    shown = (rounded.cast("decimal(20,0)") / F.lit(10).cast("decimal(20,0)")).try_cast(DISPLAY_TYPE)
     return F.when(n > 0, shown)
 
 
