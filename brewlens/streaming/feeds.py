@@ -40,9 +40,14 @@ def applied_ids(spark: SparkSession, log: str) -> DataFrame:
 
 
 def fresh_requests(spark: SparkSession, batch: DataFrame, log: str) -> DataFrame:
-    """The batch without redelivered copies and without requests applied before."""
-    return batch.dropDuplicates(["request_id"]).join(applied_ids(spark, log), "request_id",
-                                                     "left_anti")
+    """The batch without redelivered copies and without requests applied before.
+
+    The applied log grows with history, so it is first cut down to the ids this
+    batch carries (a semi-join keyed by the batch, small at runtime); only that
+    remainder meets the batch in the anti-join."""
+    reqs = batch.dropDuplicates(["request_id"])
+    already = applied_ids(spark, log).join(reqs.select("request_id"), "request_id", "left_semi")
+    return reqs.join(already, "request_id", "left_anti")
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, str], None], state_dir: str,
