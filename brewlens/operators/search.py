@@ -71,10 +71,13 @@ def search_catalog(beers: DataFrame, queries: DataFrame) -> DataFrame:
              .join(style_hits, [STYLE_TERM, "beer_id"]).select(*cols))
     name_only = q.where(name_on & ~style_on).join(name_hits, NAME_TERM).select(*cols)
     style_only = q.where(~name_on & style_on).join(style_hits, STYLE_TERM).select(*cols)
-    # The unfiltered query lists the whole catalog, kept only if some request asks.
-    unfiltered = (beers.select(F.lit("").alias(NAME_TERM), F.lit("").alias(STYLE_TERM), "beer_id")
-                       .join(q.where(~name_on & ~style_on), [NAME_TERM, STYLE_TERM], "left_semi"))
-    return both.unionByName(name_only).unionByName(style_only).unionByName(unfiltered)
+    out = both.unionByName(name_only).unionByName(style_only)
+    # The unfiltered query lists the whole catalog; whether any request asks for
+    # it is one bounded check, so the catalog is added without a join.
+    if not q.where(~name_on & ~style_on).isEmpty():
+        out = out.unionByName(beers.select(F.lit("").alias(NAME_TERM),
+                                           F.lit("").alias(STYLE_TERM), "beer_id"))
+    return out
 
 
 def search_beers(beers: DataFrame, name: str | None, style: str | None) -> DataFrame:

@@ -42,3 +42,9 @@ def test_history_is_not_numbered_in_one_partition(spark, small_root):
     plan = _plan(df)
     for window in re.finditer(r"Window \[.*", plan):
         assert "_n" in window.group(0)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def test_no_cartesian_products(spark, small_root, job):
+    plan = _plan(job(spark, small_root))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
