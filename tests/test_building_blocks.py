@@ -223,3 +223,11 @@ def test_compaction_keeps_rows_and_later_appends(spark):
     publish.append(spark, spark.createDataFrame([(9,)], "k long"), table, "b9")
     assert publish.append(spark, spark.createDataFrame([(9,)], "k long"), table, "b9") is None
     assert sorted(r.k for r in publish.read_published(spark, table).collect()) == [0, 1, 2, 3, 4, 9]
+
+
+def test_number_rows_with_adaptive_partition_count(spark):
+    rows = [(i % 3, (i * 7919) % 1000, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, v long, id long")
+    got = number_rows(df, ["k"], [F.asc("v"), F.asc("id")])
+    w = Window.partitionBy("k").orderBy(F.asc("v"), F.asc("id"))
+    assert sorted(got.collect()) == sorted(df.withColumn("position", F.row_number().over(w)).collect())
