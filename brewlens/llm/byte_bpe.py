@@ -22,17 +22,19 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .workers import on_batches
+from .workers import on_batches, ship_package
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank file.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PIECE_CHARS = 100_000
+TEXTS_TOGETHER = 200
 SAFE_CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \t\n\r])")
 
 
@@ -88,9 +90,23 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
 
 def with_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """doc_id, ids and the bytes decoded from them."""
-    coded = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return coded.withColumn("decoded", decode(F.col("ids"), ranks))
+    """doc_id, ids and the bytes decoded from them, in one pass with few texts in memory."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(ranks)
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        back = encoding(shared.value).decode_bytes
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(start, TEXTS_TOGETHER)
+                ids = [token_ids(t.as_py(), shared.value) for t in part.column("text")]
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())),
+                    "decoded": pa.array([back(x.tolist()) for x in ids], pa.binary())})
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary"
+    return docs.select("doc_id", "text").mapInArrow(converted, schema)
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
