@@ -237,11 +237,13 @@ def components(links: DataFrame) -> DataFrame:
 def duplicate_class_of(docs: DataFrame) -> DataFrame:
     """doc_id and class_id, the least doc_id of its class, for each row of ``docs``."""
     sketched = stored(docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"),
-                                  keys_of(F.col("text")).alias("keys")), "signatures")
+                                  F.length("text").alias("length"), keys_of(F.col("text")).alias("keys")), "signatures")
     with_words = sketched.where("keys IS NOT NULL")
-    texts = with_words.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
+    texts = with_words.groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.first("length").alias("length"), F.first("keys").alias("keys"))
     links = verified(candidates(texts), docs)
-    copies = (with_words.join(texts.select("digest", "node"), "digest")
+    copies = (with_words.select("digest", "length", "doc_id")
+                        .join(texts.select("digest", "length", "node"), ["digest", "length"])
                         .where("doc_id != node").select("doc_id", "node"))
     classes = components(links.union(copies))
     return (sketched.select("doc_id").join(classes.toDF("doc_id", "root"), "doc_id", "left")
