@@ -141,7 +141,7 @@ def language(text: Column, model: LanguageModel) -> Column:
 def train_on(texts: DataFrame) -> LanguageModel:
     """Fit on ``texts`` (doc_id, text, lang)."""
     samples: dict[str, list[str]] = {}
-    for row in labelled_sample(texts, "lang", SAMPLE_PER_LANGUAGE, SAMPLE_CHARS):
+    for row in labelled_sample(texts, texts, "lang", SAMPLE_PER_LANGUAGE, SAMPLE_CHARS):
         samples.setdefault(row["label"], []).append(row["text"])
     return train(samples) if samples else LanguageModel((), *[np.zeros(1, np.int64)] * 3)
 

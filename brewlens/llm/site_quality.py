@@ -122,9 +122,8 @@ def with_site_evidence(scored: DataFrame) -> DataFrame:
 def judge_pages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality of each of ``docs`` (doc_id, url, text), learned from ``labels`` (doc_id, quality):
     doc_id, host, section, text_quality, host_quality, section_quality, quality, kept."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
     weights = fit([(row["text"], row["label"]) for row in
-                   labelled_sample(known, "quality", SAMPLE_PER_LABEL, SAMPLE_CHARS)])
+                   labelled_sample(docs, labels, "quality", SAMPLE_PER_LABEL, SAMPLE_CHARS)])
     address = r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?([^/?#]*)(/[^/?#]*)?"
     url = F.coalesce("url", F.lit(""))
     scored = stored(docs.select(

@@ -167,9 +167,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return on_batches(scores, "double", text)
 
 
-def train_on(texts: DataFrame, label: str) -> ToxicityModel:
-    """Fit on ``texts`` (doc_id, text and a 0/1 ``label``)."""
-    rows = labelled_sample(texts, label, SAMPLE_PER_LABEL, SAMPLE_CHARS)
+def train_on(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on ``texts`` (doc_id, text) and ``labels`` (doc_id, toxic as 0 or 1)."""
+    rows = labelled_sample(texts, labels, "toxic", SAMPLE_PER_LABEL, SAMPLE_CHARS)
     return train([r["text"] for r in rows if r["label"] == 1],
                  [r["text"] for r in rows if r["label"] == 0])
 
@@ -177,9 +177,8 @@ def train_on(texts: DataFrame, label: str) -> ToxicityModel:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Score every document; learn only from labelled rows outside the held-out third."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
-    model = train_on(docs.select("doc_id", "text")
-                         .join(labels.where(learns_from("doc_id")), "doc_id"), "toxic")
+    labels = spark.read.parquet(table_path(root, "labels"))
+    model = train_on(docs, labels.where(learns_from("doc_id")))
     scored = docs.select("doc_id", (~learns_from("doc_id")).alias("held_out"),
                          toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
