@@ -26,9 +26,9 @@ def tenths(c) -> Column:
 
 def half_even_tenths(total_tenths, count) -> Column:
     """Round ``total_tenths / count`` half to even to a whole number of tenths and
-    return it as decimal(4,1). NULL when ``count`` is 0 or NULL, and when the mean
-    does not fit the display type (|mean| >= 1000, only possible with stored
-    scores far out of range), so one such beer cannot fail a whole job."""
+    return it as decimal(4,1). NULL when ``count`` is 0 or NULL. A mean that does
+    not fit the display type (|mean| >= 1000) fails the job, naming sum and count:
+    NULL would say that there is no review."""
     s, n = _col(total_tenths), _col(count)
     r = F.pmod(s, n)
     q = (s - r).cast("decimal(38,0)") / n.cast("decimal(38,0)")
@@ -36,16 +36,15 @@ def half_even_tenths(total_tenths, count) -> Column:
     up = (2 * r > n) | ((2 * r == n) & (F.pmod(q, F.lit(2)) == 1))
     rounded = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
     shown = (rounded.cast("decimal(20,0)") / F.lit(10).cast("decimal(20,0)")).try_cast(DISPLAY_TYPE)
-    return F.when(n > 0, shown)
+    too_large = F.raise_error(F.concat(F.lit("mean too large to show: tenths "), s.cast("string"),
+                                       F.lit(", count "), n.cast("string")))
+    return F.when(n > 0, F.coalesce(shown, too_large.cast(DISPLAY_TYPE)))
 
 
 def exact_mean(total, count) -> Column:
-    """The mean ``total / count`` as a double; NULL for an empty group."""
-    s, n = _col(total), _col(count)
-    return F.when(n > 0, s.cast("double") / n.cast("double"))
-
+    """The mean ``total / count`` as a double; NULL for an empty group.
 
-def tenths_mean(total_tenths, count) -> Column:
-    """The exact mean as a double from a sum of tenths."""
-    s, n = _col(total_tenths), _col(count)
-    return F.when(n > 0, s.cast("double") / (n.cast("double") * 10.0))
+    ``total`` has at most one decimal. Whole tenths are divided by ten times the count: both
+    are exact as doubles, so equal means give equal doubles and ranks keep their ties."""
+    s, n = _col(total), _col(count)
+    return F.when(n > 0, (s * 10).cast("bigint").cast("double") / (n.cast("double") * 10.0))

@@ -8,5 +8,5 @@ WITH s AS (SELECT review_beer_id AS beer_id, COUNT(*) AS n, SUM(review_overall)
     FROM beer_reviews  GROUP BY review_beer_id)
 SELECT brewery_name, COUNT(*) AS beer_count, COUNT(s.n) AS reviewed_beers,
        CAST(COALESCE(SUM(s.n), 0) AS BIGINT) AS review_count,
-       CAST(SUM(s.total) AS DOUBLE) / SUM(s.n) AS mean_overall
+       CAST(SUM(s.total) * 10 AS DOUBLE) / (SUM(s.n) * 10) AS mean_overall
 FROM beers LEFT JOIN s USING (beer_id) GROUP BY brewery_name

@@ -6,7 +6,7 @@ WITH s AS (SELECT review_beer_id AS beer_id, COUNT(*) AS n, SUM(review_overall)
            CAST(SUM(review_palate) * 10 AS BIGINT) AS t_palate,
            CAST(SUM(review_taste) * 10 AS BIGINT) AS t_taste
     FROM beer_reviews  GROUP BY review_beer_id),
-  r AS (SELECT b.*, s.n, s.t_overall, CAST(s.total AS DOUBLE) / s.n AS m FROM beers b LEFT JOIN s USING (beer_id)),
+  r AS (SELECT b.*, s.n, s.t_overall, CAST(s.total * 10 AS DOUBLE) / (s.n * 10) AS m FROM beers b LEFT JOIN s USING (beer_id)),
   k AS (SELECT *, ROW_NUMBER() OVER (ORDER BY m DESC NULLS LAST, beer_id) AS pos FROM r),
   req AS (SELECT request_id, COALESCE(params.page, 1) AS page FROM api_requests
           WHERE route = 'beer_rates' AND user_id IS NOT NULL)
