@@ -14,9 +14,11 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ..schemas import ACCOUNTS, BEERS, RECOMMENDATIONS, REVIEWS
 
+# A column that files have and no table keeps.
+UNSTORED = "password"
 # Column order of each table's CSV file, as the bulk loader writes and reads it.
 FILE_COLUMNS = {
-    "accounts": ["username", "email", "is_superuser", "is_staff", "is_active", "first_name",
+    "accounts": ["username", "email", UNSTORED, "is_superuser", "is_staff", "is_active", "first_name",
                  "last_name", "date_joined"],
     "beers": ["beer_name", "beer_style", "brewery_name", "beer_abv", "beer_image"],
     "beer_reviews": ["review_time", "review_overall", "review_aroma", "review_appearance",
@@ -34,7 +36,7 @@ def file_schema(table: str) -> StructType:
     fields = {f.name: f for f in SCHEMAS[table].fields}
     out = []
     for c in FILE_COLUMNS[table]:
-        t = fields[c].dataType
+        t = StringType() if c == UNSTORED else fields[c].dataType
         out.append(StructField(c, StringType() if isinstance(t, BooleanType) else t, True))
     return StructType(out)
 
@@ -49,16 +51,17 @@ def load_csv(spark: SparkSession, path: str, table: str, sep: str = ",",
           .option("escape", '"').option("nullValue", NULL_MARK).option("mode", "FAILFAST")
           .option("multiLine", multi_line).option("timeZone", "UTC").csv(path))
     fields = {f.name: f for f in SCHEMAS[table].fields}
+    columns = [c for c in FILE_COLUMNS[table] if c != UNSTORED]
     cols = []
-    for c in FILE_COLUMNS[table]:
+    for c in columns:
         if isinstance(fields[c].dataType, BooleanType):
             cols.append(F.lower(F.trim(c)).isin("t", "true", "1").alias(c))
         else:
             cols.append(F.col(c))
     typed = df.select(*cols)
-    bool_cols = [c for c in FILE_COLUMNS[table] if isinstance(fields[c].dataType, BooleanType)]
+    bool_cols = [c for c in columns if isinstance(fields[c].dataType, BooleanType)]
     checks = [F.count(F.when(F.col(c).isNull(), True)).alias(f"null_{c}")
-              for c in FILE_COLUMNS[table] if not fields[c].nullable and c not in bool_cols]
+              for c in columns if not fields[c].nullable and c not in bool_cols]
     checks += [F.count(F.when(~F.lower(F.trim(c)).isin("t", "f", "true", "false", "1", "0"), True))
                .alias(f"bad_{c}") for c in bool_cols]
     checks += [F.count(F.when(F.length(c) > n, True)).alias(f"long_{c}")

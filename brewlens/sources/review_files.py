@@ -60,8 +60,10 @@ def type_lines(lines: DataFrame) -> DataFrame:
                               parts[3].try_cast("int"), parts[4].try_cast("int"),
                               parts[5].try_cast("int"), secs, F.lit("UTC"))
     time_ok = (tm != "") & (secs < 60) & ts.isNotNull()
+    # Two digits after the point decide how the first is rounded; more would round twice.
+    two_places = F.regexp_extract(f["review_overall"], r"^[+-]?[0-9]*\.?[0-9]{0,2}", 0)
     overall = F.round(F.when(f["review_overall"].rlike(DECIMAL_PATTERN),
-                             f["review_overall"].try_cast("decimal(38,6)")), 1)
+                             two_places.try_cast("decimal(38,2)")), 1)
     overall_ok = overall.isNotNull() & (F.abs(overall) <= F.lit(9.9))
     typed = {"review_time": F.when(time_ok, ts), "review_overall": F.when(
         overall_ok, overall.cast("decimal(2,1)"))}

@@ -15,7 +15,7 @@ EMAIL_RE = re.compile(
 
 
 class Num:
-    """A JSON number kept as written."""
+    """A JSON number with the text it was written in."""
 
     def __init__(self, text: str):
         self.text = text
@@ -53,8 +53,6 @@ def _whole(v):
 def _id_value(v):
     if isinstance(v, Num) and "." not in v.text and "e" not in v.text.lower():
         return int(v.text)
-    if isinstance(v, Num):
-        return _whole(v)
     if isinstance(v, str) and re.fullmatch(r"[0-9]+", v):
         return int(v)
     return None
@@ -98,8 +96,9 @@ def review_errors(action, user_id, payload, beers: set, authors: dict):
     else:
         v = obj[key]
         text = None
-        if isinstance(v, Num) and "e" not in v.text.lower():
-            text = v.text
+        if isinstance(v, Num):
+            whole = re.fullmatch(r"-?[0-9]+", v.text)
+            text = v.text if whole else format(decimal.Decimal(repr(float(v.text))), "f")
         elif isinstance(v, str) and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", v.strip()):
             text = v.strip()
         if text is None:
@@ -161,7 +160,7 @@ def signup_errors(rows, stored_emails: set):
         else:
             pw = obj["password"]
             pw = pw if isinstance(pw, str) else (pw.text if isinstance(pw, Num) else json.dumps(pw))
-            if pw.strip() == "":
+            if pw == "":
                 errs.append(("password", "blank"))
             elif len(pw) > 100:
                 errs.append(("password", "max_length"))
