@@ -51,23 +51,17 @@ def fresh_requests(spark: SparkSession, batch: DataFrame, log: str) -> DataFrame
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, str], None], state_dir: str,
-               watermark: tuple[str, str] | None = None, once: bool = True):
+               once: bool = True):
     """Run ``handle(batch, token)`` for every micro-batch of ``stream``.
 
-    Copies within the watermark delay are dropped by Spark's streaming
-    deduplication; ``handle`` still filters by the applied-request log, which
-    makes the effect exact for copies arriving later. With ``once`` the stream
+    ``handle`` leaves out requests that the applied-request log holds, so copies take
+    effect once and requests count however late they arrive. With ``once`` the stream
     processes everything available and stops (a scheduled run); otherwise it
     keeps running and the query handle is returned.
     """
-    if watermark:
-        col, delay = watermark
-        stream = stream.withWatermark(col, delay).dropDuplicatesWithinWatermark(["request_id"])
-
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Batches that only move the watermark carry no requests.
         if batch.isEmpty():
             return
         # Spark plans a micro-batch without adaptive execution. The batch is

@@ -21,7 +21,6 @@ from .feeds import ensure_table, fresh_requests, mark_applied, read_table_stream
 
 REVIEW_COLUMNS = [f.name for f in REVIEWS.fields]
 CHANGES = StructType(REVIEWS.fields + [StructField("request_id", LongType(), False)])
-LATE_DELAY = "3 days"
 
 
 def _stat_rows(rows: DataFrame, sign: int) -> DataFrame:
@@ -111,7 +110,12 @@ class ReviewFeed:
             F.col("_u.received_at").alias("review_time"),
             F.col("_u.review_overall").alias("review_overall"),
             *[F.col(f"_u.{c}").alias(c) for c in SCORE_FIELDS],
-            F.col("_u.request_id").alias("request_id")).checkpoint(eager=True)
+            F.col("_u.request_id").alias("request_id"))
+        # An update that arrives after a newer one of the same review changes nothing.
+        newest = self.changed().groupBy("review_id").agg(F.max("request_id").alias("_newest"))
+        changed = (changed.join(newest, "review_id", "left")
+                          .where("_newest IS NULL OR _newest < request_id").drop("_newest")
+                          .checkpoint(eager=True))
         if self.track_stats:
             # Before this batch, a changed review is in its latest earlier update,
             # or else in its stored state.
@@ -150,7 +154,7 @@ def run_review_feed(spark: SparkSession, root: str, state_dir: str | None = None
     state_dir = state_dir or scratch_path(spark, "review-feed")
     feed = ReviewFeed(spark, root, state_dir, track_stats)
     stream = read_table_stream(spark, root, "review_requests")
-    run_stream(stream, feed.handle, state_dir, watermark=("received_at", LATE_DELAY))
+    run_stream(stream, feed.handle, state_dir)
     return feed
 
 

@@ -18,9 +18,9 @@ from ..sources.tables import Tables
 from .feeds import ensure_table, fresh_requests, mark_applied, read_table_stream, request_log_schema, run_stream
 
 # Accounts registered by the feed, each with its starter list.
-REGISTERED = StructType(list(ACCOUNTS.fields) + [StructField("rec_id", LongType(), True)]
+REGISTERED = StructType(list(ACCOUNTS.fields) + [StructField("request_id", LongType(), True),
+                                                StructField("rec_id", LongType(), True)]
                         + [StructField(c, LongType(), True) for c in SLOT_COLUMNS])
-LATE_DELAY = "3 days"
 
 
 def stream_signups(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -42,19 +42,20 @@ def stream_signups(spark: SparkSession, root: str, state_dir: str | None = None,
                  .select("request_id", "payload", "errors").schema)
 
     def handle(batch: DataFrame, token: str) -> None:
+        done = publish.read_published(spark, registered, REGISTERED)
+        # After a stop, requests may be registered that the log doesn't name yet.
         reqs = fresh_requests(spark, batch, applied)
-        done = publish.read_published(spark, registered)
+        fresh = reqs.join(done.select("request_id"), "request_id", "left_anti")
         accounts_now = t.accounts.select("user_id", "email").unionByName(
             done.select("user_id", "email"))
         recs_now = t.recommendations.select("rec_id").unionByName(done.select("rec_id"))
-        checked = check_signups(reqs, accounts_now).checkpoint(eager=True)
+        checked = check_signups(fresh, accounts_now).checkpoint(eager=True)
         rows = new_accounts(checked, accounts_now, recs_now, starter)
         publish.append(spark, rows.select(*REGISTERED.fieldNames()), registered, token)
         publish.append(spark, checked.where(F.size("errors") > 0).select(
             "request_id", "payload", "errors"), rejected, token)
         mark_applied(spark, reqs, applied, token)
 
-    run_stream(read_table_stream(spark, root, "signup_requests"), handle, state_dir,
-               watermark=("received_at", LATE_DELAY))
+    run_stream(read_table_stream(spark, root, "signup_requests"), handle, state_dir)
     out = publish.read_published(spark, registered)
     return out.select("user_id", "username", "email", "date_joined", "rec_id", *SLOT_COLUMNS)
