@@ -63,7 +63,7 @@ def beer_search(spark: SparkSession, root: str, name: str | None = "Light",
 def never_reviewed_beers(spark: SparkSession, root: str) -> DataFrame:
     """Catalog beers that no review mentions (anti-join)."""
     t = Tables(spark, root)
-    reviewed = t.beer_reviews.select(F.col("review_beer_id").alias("beer_id"))
+    reviewed = t.beer_reviews.select(F.col("review_beer_id").alias("beer_id")).distinct()
     return (t.beers.join(reviewed, "beer_id", "left_anti")
                    .select("beer_id", "beer_name", "brewery_name"))
 

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.numbering import number_rows
-from ..schemas import REVIEWS
 from ..sources import publish
 from ..sources.review_files import type_lines
 from ..sources.tables import Tables
-from .writes import max_id, served_table
-
-REVIEW_COLUMNS = [f.name for f in REVIEWS.fields]
+from .writes import SERVED_REVIEWS, max_id, served_table, write_name, write_rejects
 
 
 def check_files(lines: DataFrame, accounts: DataFrame, beers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,30 +53,18 @@ def import_lines(lines: DataFrame, accounts: DataFrame, beers: DataFrame,
 
 def import_review_files(spark: SparkSession, root: str, served: str | None = None) -> DataFrame:
     """Load the clean files among the staged review lines into the served reviews
-    table; files already loaded by an earlier run are skipped, and each rejected
-    file is reported with its first bad line."""
+    table and report each rejected file with its first bad line. Files that an earlier
+    run loaded are not loaded again; their rows are returned with the others."""
     t = Tables(spark, root)
     table = served_table(spark, root, "beer_reviews", served)
-    log = os.path.join(os.path.dirname(table), "import_log")
-    lines = t.review_import
-    if publish.current_version(spark, log) is not None:
-        done = publish.read_published(spark, log).select("source_file")
-        lines = lines.join(done, "source_file", "left_anti")
-    # The batch is named by its input, so a rerun after a stop recognises an
-    # append it already committed.
-    batch = lines.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("source_file").alias("f"),
-                      F.min("source_file").alias("lo"), F.max("source_file").alias("hi")).first()
-    token = "import-" + hashlib.sha1(repr(tuple(batch)).encode()).hexdigest()[:16]
-    served_reviews = publish.read_published(spark, table, REVIEWS)
-    rows, rejected = import_lines(lines, t.accounts, t.beers, served_reviews)
+    stored = publish.read_published(spark, table, SERVED_REVIEWS)
+    # Loaded rows name their file, so the append itself records which files are in.
+    loaded = stored.select("source_file").where("source_file IS NOT NULL").distinct()
+    lines = t.review_import.join(loaded, "source_file", "left_anti")
+    rows, rejected = import_lines(lines, t.accounts, t.beers, stored)
     rows = rows.checkpoint(eager=True)
-    report = os.path.join(os.path.dirname(table), "import_rejects", token)
-    if publish.current_version(spark, report) is None:
-        publish.publish(spark, rejected, report)
-    publish.append(spark, rows.select(*REVIEW_COLUMNS), table, token)
-    loaded = rows.select("source_file").distinct()
-    if publish.current_version(spark, log) is None:
-        publish.publish(spark, loaded, log)
-    else:
-        publish.append(spark, loaded, log, token)
-    return rows
+    write_rejects(spark, rejected, os.path.join(os.path.dirname(table), "rejected_files"), "source_file")
+    publish.append(spark, rows, table, write_name("import"))
+    return (publish.read_published(spark, table, SERVED_REVIEWS)
+                   .join(t.review_import.select("source_file").distinct(), "source_file", "left_semi")
+                   .select(*rows.columns))

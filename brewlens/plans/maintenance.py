@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import image_url
 from ..operators.lists import slot_rows
 from ..operators.stats import ASPECTS, average_rate, with_catalog_stats
+from ..schemas import TABLES
 from ..session import run_folder, scratch_path
 from ..sources import exports, publish
 from ..sources.tables import Tables
@@ -54,15 +55,20 @@ def cascade(requests: DataFrame, accounts: DataFrame, beers: DataFrame, reviews:
 def cascade_deletes(spark: SparkSession, root: str, served_root: str | None = None) -> DataFrame:
     """Apply user and beer deletions with their cascades. The four tables are
     rewritten without the removed rows and published together in one step;
-    returns every removed row."""
+    returns every row that this run removed. Tables already served from
+    ``served_root`` are what the cascade starts from, so earlier deletions stay and
+    a rerun after a stop or after the end removes nothing twice."""
     t = Tables(spark, root)
-    removed = cascade(t.deletion_requests, t.accounts, t.beers, t.beer_reviews,
-                      t.recommendations).checkpoint(eager=True)
     served_root = served_root or scratch_path(spark, "served-after-deletes")
+    served = publish.current_version(spark, served_root) is not None
+    now = {name: publish.read_published_set(spark, served_root, name, TABLES[name]) if served
+           else getattr(t, name) for name in TABLE_KEYS}
+    removed = cascade(t.deletion_requests, now["accounts"], now["beers"], now["beer_reviews"],
+                      now["recommendations"]).checkpoint(eager=True)
     frames = {}
     for name, key in TABLE_KEYS.items():
         gone = removed.where(F.col("table_name") == name).select(F.col("row_id").alias(key))
-        frames[name] = getattr(t, name).join(gone, key, "left_anti")
+        frames[name] = now[name].join(gone, key, "left_anti")
     publish.publish_together(spark, frames, served_root, keys=TABLE_KEYS)
     return removed
 

@@ -134,17 +134,21 @@ def cold_start_recommendations(spark: SparkSession, root: str,
     return give_list(cold_users_of(t.accounts, t.beer_reviews), list_as_literal(top, k))
 
 
+def rated_beers(reviews: DataFrame) -> DataFrame:
+    """Beers with a valid review, once each, whether or not the catalog still has them."""
+    return valid_reviews(reviews).select(F.col("review_beer_id").alias("beer_id")).distinct()
+
+
 def refill_pool(beers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Catalog beers with at least one valid review: what random refill draws from."""
-    rated = valid_reviews(reviews).select(F.col("review_beer_id").alias("beer_id"))
-    return beers.select("beer_id").join(rated, "beer_id", "left_semi")
+    """Catalog beers with a valid review: what refilling a stored list draws from."""
+    return beers.select("beer_id").join(rated_beers(reviews), "beer_id", "left_semi")
 
 
 def unseen_pool_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per account: pool size, pool beers already validly reviewed, and unseen ones."""
     t = Tables(spark, root)
     v = valid_reviews(t.beer_reviews)
-    pool = v.select(F.col("review_beer_id").alias("beer_id")).distinct()
+    pool = rated_beers(t.beer_reviews)
     # The pool size is one number, computed by Spark and attached as a literal.
     pool_size = pool.count()
     seen = (v.select(F.col("review_user_id").alias("user_id"), F.col("review_beer_id").alias("beer_id"))
@@ -162,7 +166,7 @@ def seen_pairs_of(reviews: DataFrame) -> DataFrame:
                                          F.col("review_beer_id").alias("beer_id")).distinct()
 
 
-def rebuild_lists(accounts: DataFrame, beers: DataFrame, reviews: DataFrame, k: int = K,
+def rebuild_lists(accounts: DataFrame, reviews: DataFrame, k: int = K,
                   min_reviews: int = MIN_REVIEWS, seed: int = SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every user's new list in long form ``(user_id, slot, beer_id, source)`` and
     the users whose model picks fell short of ``k`` and were refilled.
@@ -189,7 +193,7 @@ def rebuild_lists(accounts: DataFrame, beers: DataFrame, reviews: DataFrame, k:
                             F.coalesce("kept_count", F.lit(0)).alias("kept_count")))
     short_users = lists.where(F.col("kept_count") < k).select("user_id")
     fills = refill(lists, picks.select(F.col("user_id").alias("list_id"), "beer_id"), seen,
-                   refill_pool(beers, reviews), seed=seed, key="list_id", target=k)
+                   rated_beers(reviews), seed=seed, key="list_id", target=k)
     fills = (fills.join(lists.select("list_id", "kept_count"), "list_id")
                   .select("user_id", (F.col("kept_count") + F.col("fill_rank")).cast("int")
                           .alias("slot"), "beer_id", F.lit("refill").alias("source")))
@@ -225,7 +229,7 @@ def refresh_recommendations(spark: SparkSession, root: str, out_dir: str | None
     """
     t = Tables(spark, root)
     out_dir = out_dir or scratch_path(spark, "refresh")
-    long, everyone, short_users = rebuild_lists(t.accounts, t.beers, t.beer_reviews, k,
+    long, everyone, short_users = rebuild_lists(t.accounts, t.beer_reviews, k,
                                                 min_reviews, seed)
     wide = wide_lists(long, everyone).checkpoint(eager=True)
     exports.write_recommendations_csv(wide, run_folder(out_dir, "recommendations_csv"))

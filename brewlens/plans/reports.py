@@ -261,6 +261,8 @@ def deletion_impact(spark: SparkSession, root: str) -> DataFrame:
               .join(rec_counts, ["entity", "target_id"], "left"))
     return out.select("request_id", "entity",
                       F.coalesce("found", F.lit(False)).alias("found"),
-                      F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
-                      F.coalesce("recommendation_rows", F.lit(0)).cast("bigint").alias(
-                          "recommendation_rows"))
+                      F.when(F.col("found") & F.col("reviews").isNotNull(), F.col("reviews"))
+                      .otherwise(0).cast("bigint").alias("reviews"),
+                      F.when(F.col("found") & F.col("recommendation_rows").isNotNull(),
+                             F.col("recommendation_rows"))
+                      .otherwise(0).cast("bigint").alias("recommendation_rows"))

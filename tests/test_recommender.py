@@ -73,7 +73,6 @@ def test_refresh_lists(spark, small_root):
     assert list(wide.sort_values("rec_id").recommendation_user_id) == sorted(wide.recommendation_user_id)
     seen = set(zip(valid.review_user_id, valid.review_beer_id))
     valid_beers = set(valid.review_beer_id)
-    catalog = {r.beer_id for r in t.beers.collect()}
     slots = [f"top{i}_beer_id" for i in range(1, 11)]
     for r in wide.itertuples():
         items = [getattr(r, c) for c in slots]
@@ -82,9 +81,8 @@ def test_refresh_lists(spark, small_root):
         # Slots fill from the first; a gap only follows the last filled slot.
         assert all(x == x and x is not None for x in items[:len(filled)])
         if r.recommendation_user_id in rated:
-            # Model picks may name any rated beer; refill draws from rated catalog beers.
             unseen = {b for b in valid_beers if (r.recommendation_user_id, b) not in seen}
-            assert min(10, len(unseen & catalog)) <= len(filled) <= min(10, len(unseen))
+            assert len(filled) == min(10, len(unseen))
             assert not any((r.recommendation_user_id, b) in seen for b in filled)
 
 

@@ -65,6 +65,10 @@ HANDMADE = [
                       '"review_appearance": 1, "review_palate": 1, "review_taste": 1}'),
     (11, 7, "create", '{"review_beer": 1, "review_overall": -1.5, "review_aroma": 3000000000, '
                       '"review_appearance": 1, "review_palate": 1, "review_taste": 1}'),
+    (12, 7, "create", '{"x": {"review_overall": 2.0}, "review_beer": 1, "review_overall": 4.50, '
+                      '"review_aroma": 1, "review_appearance": 1, "review_palate": 1, "review_taste": 1}'),
+    (13, 7, "create", '{"review_beer": 1.0, "review_overall": 10.0, "review_aroma": 1, '
+                      '"review_appearance": 1, "review_palate": 1, "review_taste": 1}'),
 ]
 
 
@@ -91,7 +95,10 @@ def test_review_validation_handmade(spark):
     assert got[6] == {("id", "required")} and got[7] == {("id", "not_found")}
     assert got[9] == {("id", "not_found")}
     assert got[10] == {("review_overall", "max_digits")}
-    assert 1 not in got
+    assert got[13] == {("review_beer", "incorrect_type"), ("review_overall", "max_digits")}
+    assert 1 not in got and 12 not in got
+    stored = check_reviews(reqs, beers, reviews).where("request_id = 12").first()
+    assert float(stored.review_overall) == 4.5
 
 
 @pytest.mark.parametrize("root_name", ["small_root", "odd_root"])
@@ -116,7 +123,8 @@ def test_signup_handmade(spark):
             (7, '{"password": "ok"}'),
             (8, '{"email": "", "password": "ok"}'),
             (9, '{"email": "taken@e.co", "password": "ok"}'),
-            (10, '{"email": 5, "password": "ok"}')]
+            (10, '{"email": 5, "password": "ok"}'),
+            (11, '{"email": "spaces@e.co", "password": "   "}')]
     ts = dt.datetime(2024, 1, 1)
     reqs = spark.createDataFrame([(i, p, ts) for i, p in rows],
                                  "request_id bigint, payload string, received_at timestamp")
@@ -124,7 +132,7 @@ def test_signup_handmade(spark):
     got = _errors_by_request(error_rows(check_signups(reqs, accounts)))
     assert got == {k: set(v) for k, v in ref.signup_errors(rows, {"taken@e.co"}).items() if v}
     assert got[2] == {("email", "unique")} and 3 not in got
-    assert got[4] == {("password", "blank")} and 5 not in got
+    assert got[4] == {("password", "blank")} and 5 not in got and 11 not in got
 
 
 def test_creates_updates_and_accounts(spark, small_root):
