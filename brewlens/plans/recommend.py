@@ -239,7 +239,7 @@ def refresh_recommendations(spark: SparkSession, root: str, out_dir: str | None
     return publish.read_published(spark, table, RECOMMENDATIONS)
 
 
-def approx_model_candidates(spark: SparkSession, root: str, k: int = K) -> DataFrame:
-    """Approximate top-``k`` beers per trained user from the fitted factors, scoring
-    each user against a per-group shortlist instead of every beer."""
-    return als.approx_top_k(fit_model(spark, root), k)
+def approx_model_candidates(spark: SparkSession, root: str, k: int = K, slack: float = 0.02) -> DataFrame:
+    """Approximate top-``k`` beers per trained user: as ``model_candidates``, but leaving out
+    beers that could beat the ones found by no more than the share ``slack``."""
+    return fit_model(spark, root).top_k(k, slack)

@@ -5,6 +5,7 @@ unseen, existing beers."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,18 @@ def test_top_k_laws(fitted):
         assert outside.size == 0 or outside.max() <= g.score.min() + 1e-5
 
 
+def test_equal_scores_rank_by_beer_id_across_blocks():
+    rng = np.random.default_rng(1)
+    factors = np.repeat(rng.random((60, 10)), 20, axis=0)  # each beer has 19 equals
+    ids = rng.permutation(len(factors)).astype(np.int64)
+    users = pd.DataFrame({"user_id": range(40), "features": list(rng.random((40, 10)))})
+    got = als.best_beers(users, als.beer_blocks(ids, factors), 10)
+    for u, features in enumerate(users.features):
+        scores = [sum(a * b for a, b in zip(features, row)) for row in factors]
+        want = sorted(zip(ids, scores), key=lambda x: (-x[1], x[0]))[:10]
+        assert list(got[got.user_id == u].beer_id) == [b for b, _ in want]
+
+
 def test_training_error_beats_mean(spark, small_root):
     row = recommend.training_error(spark, small_root).first()
     assert row.n_ratings > 0 and row.model_rmse < row.baseline_rmse
@@ -55,7 +68,7 @@ def test_training_error_beats_mean(spark, small_root):
 
 def test_approximate_candidates_recall(fitted):
     exact = fitted.top_k(10)
-    approx = als.approx_top_k(fitted, 10)
+    approx = fitted.top_k(10, slack=0.02)
     hits = approx.join(exact, ["user_id", "beer_id"]).count()
     assert hits >= 0.9 * exact.count()
     assert approx.groupBy("user_id").count().agg(F.min("count")).first()[0] == exact.groupBy(
