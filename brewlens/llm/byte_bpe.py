@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .workers import on_batches, ship_package
+from ..workers import on_batches, ship_package
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank file.

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .samples import labelled_sample, learns_from
-from .workers import on_batches
+from ..workers import on_batches
 
 SAMPLE_PER_LANGUAGE = 300
 SAMPLE_CHARS = 20_000

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import table_path
-from .workers import on_batches
+from ..workers import on_batches
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

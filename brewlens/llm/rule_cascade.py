@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .workers import on_batches
+from ..workers import on_batches
 
 SAMPLE_TEXTS = 500
 SAMPLE_CHARS = 20_000

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from .near_duplicates import stored
 from .rule_cascade import Text
 from .samples import labelled_sample
-from .workers import on_batches
+from ..workers import on_batches
 
 SAMPLE_PER_LABEL = 1500
 SAMPLE_CHARS = 20_000
