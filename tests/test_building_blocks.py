@@ -157,15 +157,17 @@ def test_csv_table_loader(spark):
         f.write("X,Y,Z,not-a-number,a.jpg\n")
     with pytest.raises(Exception):
         load_csv(spark, os.path.join(base, "bad.csv"), "beers").collect()
+    # The account and its password are made up; passwords are read over, never returned.
     with open(os.path.join(base, "accounts.csv"), "w") as f:
-        f.write("username,email,is_superuser,is_staff,is_active,first_name,last_name,date_joined\n")
-        f.write('u@x.io,u@x.io,f,f,t,"","",2020-01-01 00:00:00\n')
+        f.write("username,email,password,is_superuser,is_staff,is_active,first_name,last_name,date_joined\n")
+        f.write('u@x.io,u@x.io,made-up,f,f,t,"","",2020-01-01 00:00:00\n')
     acc = load_csv(spark, os.path.join(base, "accounts.csv"), "accounts").first()
+    assert "made-up" not in acc and "password" not in acc.asDict()
     assert acc.is_active is True and acc.is_staff is False and acc.first_name == ""
     # An unquoted empty field is NULL, which a NOT NULL column rejects.
     with open(os.path.join(base, "accounts2.csv"), "w") as f:
-        f.write("username,email,is_superuser,is_staff,is_active,first_name,last_name,date_joined\n")
-        f.write("u@x.io,u@x.io,f,f,t,,,2020-01-01 00:00:00\n")
+        f.write("username,email,password,is_superuser,is_staff,is_active,first_name,last_name,date_joined\n")
+        f.write("u@x.io,u@x.io,made-up,f,f,t,,,2020-01-01 00:00:00\n")
     with pytest.raises(ValueError):
         load_csv(spark, os.path.join(base, "accounts2.csv"), "accounts")
 
