@@ -14,21 +14,24 @@ from ..sources.tables import Tables
 from .writes import SERVED_REVIEWS, max_id, served_table, write_name, write_rejects
 
 
+def judge_lines(lines: DataFrame, accounts: DataFrame, beers: DataFrame) -> DataFrame:
+    """Typed lines with their first ``problem``; unknown users and beers are problems too."""
+    users = accounts.select(F.col("user_id").alias("review_user_id"), F.lit(True).alias("_user")).distinct()
+    known = beers.select(F.col("beer_id").alias("review_beer_id"), F.lit(True).alias("_beer")).distinct()
+    typed = type_lines(lines).join(users, "review_user_id", "left").join(known, "review_beer_id", "left")
+    problem = (F.when(F.col("problem").isNotNull(), F.col("problem"))
+                .when(F.col("_user").isNull(), F.lit("review_user_id: no such account"))
+                .when(F.col("_beer").isNull(), F.lit("review_beer_id: no such beer")))
+    return typed.withColumn("problem", problem).drop("_user", "_beer")
+
+
 def check_files(lines: DataFrame, accounts: DataFrame, beers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Type every line and judge every file.
 
     Returns ``(good_lines, rejected_files)``: the typed lines of files without a
-    bad line, and per rejected file its first bad line and the reason. Unknown
-    users and beers are bad lines too.
+    bad line, and per rejected file its first bad line and the reason.
     """
-    typed = type_lines(lines.dropDuplicates(["source_file", "line_no"]))
-    users = accounts.select(F.col("user_id").alias("review_user_id"), F.lit(True).alias("_user"))
-    known = beers.select(F.col("beer_id").alias("review_beer_id"), F.lit(True).alias("_beer"))
-    typed = typed.join(users, "review_user_id", "left").join(known, "review_beer_id", "left")
-    problem = (F.when(F.col("problem").isNotNull(), F.col("problem"))
-                .when(F.col("_user").isNull(), F.lit("review_user_id: no such account"))
-                .when(F.col("_beer").isNull(), F.lit("review_beer_id: no such beer")))
-    typed = typed.withColumn("problem", problem).drop("_user", "_beer")
+    typed = judge_lines(lines.dropDuplicates(["source_file", "line_no"]), accounts, beers)
     per_file = typed.groupBy("source_file").agg(
         F.min(F.when(F.col("problem").isNotNull(), F.struct("line_no", "problem"))).alias("_bad"))
     rejected = per_file.where(F.col("_bad").isNotNull()).select(

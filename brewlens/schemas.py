@@ -88,6 +88,12 @@ REVIEW_IMPORT = StructType(
         "review_time", "review_overall", "review_aroma", "review_appearance",
         "review_palate", "review_taste", "review_user_id", "review_beer_id")])
 
+CSV_FILES = StructType([
+    StructField("file_id", LongType(), False),
+    StructField("kind", StringType(), False),
+    StructField("content", StringType(), False),
+])
+
 # The column order of a review CSV file as the bulk loader reads it.
 REVIEW_CSV_COLUMNS = ["review_time", "review_overall", "review_aroma", "review_appearance",
                       "review_palate", "review_taste", "review_user_id", "review_beer_id"]
@@ -108,4 +114,5 @@ TABLES = {
     "api_requests": API_REQUESTS,
     "deletion_requests": DELETION_REQUESTS,
     "review_import": REVIEW_IMPORT,
+    "csv_files": CSV_FILES,
 }

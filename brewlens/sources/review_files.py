@@ -42,32 +42,35 @@ def read_review_csv(spark: SparkSession, paths, sep: str = ",") -> DataFrame:
                            for c in REVIEW_CSV_COLUMNS])
 
 
-def _first_problem(checks: list[tuple[Column, str]]) -> Column:
+def first_problem(checks: list[tuple[Column, str]]) -> Column:
+    """The reason of the first check that finds something bad, NULL if none does."""
     expr = None
     for bad, reason in checks:
         expr = F.when(bad, F.lit(reason)) if expr is None else expr.when(bad, F.lit(reason))
     return expr
 
 
+def utc_time(text: Column) -> Column:
+    """The timestamp that 'YYYY-MM-DD HH:MM:SS[.ffffff]' names in UTC; NULL for any other text."""
+    parts = [F.regexp_extract(text, TIME_PATTERN, i) for i in range(1, 7)]
+    seconds = parts[5].try_cast("decimal(8,6)")
+    found = F.try_make_timestamp(*[p.try_cast("int") for p in parts[:5]], seconds, F.lit("UTC"))
+    return F.when(seconds < 60, found)
+
+
 def type_lines(lines: DataFrame) -> DataFrame:
     """Trim and type every field; ``problem`` names the first failing check
-    (NULL for a good line). Ids are not yet checked against other tables."""
+    (NULL for a good line). Ids are not yet checked against other tables. Other columns stay."""
     f = {c: strip_space(F.col(c)) for c in REVIEW_CSV_COLUMNS}
-    tm = F.regexp_extract(f["review_time"], TIME_PATTERN, 0)
-    parts = {i: F.regexp_extract(f["review_time"], TIME_PATTERN, i) for i in range(1, 7)}
-    secs = parts[6].try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp(parts[1].try_cast("int"), parts[2].try_cast("int"),
-                              parts[3].try_cast("int"), parts[4].try_cast("int"),
-                              parts[5].try_cast("int"), secs, F.lit("UTC"))
-    time_ok = (tm != "") & (secs < 60) & ts.isNotNull()
+    time = utc_time(f["review_time"])
     # Two digits after the point decide how the first is rounded; more would round twice.
     two_places = F.regexp_extract(f["review_overall"], r"^[+-]?[0-9]*\.?[0-9]{0,2}", 0)
     overall = F.round(F.when(f["review_overall"].rlike(DECIMAL_PATTERN),
                              two_places.try_cast("decimal(38,2)")), 1)
     overall_ok = overall.isNotNull() & (F.abs(overall) <= F.lit(9.9))
-    typed = {"review_time": F.when(time_ok, ts), "review_overall": F.when(
+    typed = {"review_time": time, "review_overall": F.when(
         overall_ok, overall.cast("decimal(2,1)"))}
-    checks = [(~time_ok, "review_time: not a UTC time 'YYYY-MM-DD HH:MM:SS[.ffffff]'"),
+    checks = [(time.isNull(), "review_time: not a UTC time 'YYYY-MM-DD HH:MM:SS[.ffffff]'"),
               (~overall_ok, "review_overall: not a decimal within -9.9..9.9")]
     for c in ["review_aroma", "review_appearance", "review_palate", "review_taste"]:
         v = F.when(f[c].rlike(INT_PATTERN), f[c].try_cast("int"))
@@ -77,5 +80,6 @@ def type_lines(lines: DataFrame) -> DataFrame:
         v = F.when(f[c].rlike(INT_PATTERN), f[c].try_cast("bigint"))
         typed[c] = v
         checks.append((v.isNull(), f"{c}: not an integer"))
-    return lines.select("source_file", "line_no", *[e.alias(c) for c, e in typed.items()],
-                        _first_problem(checks).alias("problem"))
+    others = [c for c in lines.columns if c not in REVIEW_CSV_COLUMNS]
+    return lines.select(*others, *[e.alias(c) for c, e in typed.items()],
+                        first_problem(checks).alias("problem"))
