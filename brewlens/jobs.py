@@ -31,6 +31,7 @@ JOB_NAMES = [
     "validate_review_requests", "review_request_outcomes", "apply_review_creates",
     "apply_review_updates", "validate_signups", "signup_outcomes", "register_accounts",
     "cascade_deletes", "import_review_files", "export_beer_details_json",
+    "similar_beers", "recommendation_refresh_diff", "recommendation_uptake", "merge_duplicate_beers",
     "review_csv_files", "account_csv_files", "beer_csv_files",
     "stream_review_writes", "stream_beer_rating_profile", "stream_signups",
     "stream_cascade_deletes",

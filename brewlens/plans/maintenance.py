@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import image_url
+from ..functions.text import image_url, squash_key
 from ..operators.lists import slot_rows
 from ..operators.stats import ASPECTS, average_rate, with_catalog_stats
-from ..schemas import TABLES
-from ..session import run_folder, scratch_path
+from ..schemas import SLOT_COLUMNS, TABLES
+from ..session import ensure_checkpoint_dir, run_folder, scratch_path
 from ..sources import exports, publish
 from ..sources.tables import Tables
 
@@ -52,6 +52,13 @@ def cascade(requests: DataFrame, accounts: DataFrame, beers: DataFrame, reviews:
     return out
 
 
+def tables_now(spark: SparkSession, root: str, served_root: str) -> dict[str, DataFrame]:
+    """The four tables as served together from ``served_root``, or as stored if none are yet."""
+    served = publish.current_version(spark, served_root) is not None
+    return {name: publish.read_published_set(spark, served_root, name, TABLES[name]) if served
+            else getattr(Tables(spark, root), name) for name in TABLE_KEYS}
+
+
 def cascade_deletes(spark: SparkSession, root: str, served_root: str | None = None) -> DataFrame:
     """Apply user and beer deletions with their cascades. The four tables are
     rewritten without the removed rows and published together in one step;
@@ -60,9 +67,7 @@ def cascade_deletes(spark: SparkSession, root: str, served_root: str | None = No
     a rerun after a stop or after the end removes nothing twice."""
     t = Tables(spark, root)
     served_root = served_root or scratch_path(spark, "served-after-deletes")
-    served = publish.current_version(spark, served_root) is not None
-    now = {name: publish.read_published_set(spark, served_root, name, TABLES[name]) if served
-           else getattr(t, name) for name in TABLE_KEYS}
+    now = tables_now(spark, root, served_root)
     removed = cascade(t.deletion_requests, now["accounts"], now["beers"], now["beer_reviews"],
                       now["recommendations"]).checkpoint(eager=True)
     frames = {}
@@ -73,6 +78,45 @@ def cascade_deletes(spark: SparkSession, root: str, served_root: str | None = No
     return removed
 
 
+def repeated_beers(beers: DataFrame) -> DataFrame:
+    """``(beer_id, kept_beer_id)`` of beers that repeat one with a lower id: same name and
+    brewery up to case and white space."""
+    keyed = beers.select("beer_id", squash_key("beer_name").alias("name_key"),
+                         squash_key("brewery_name").alias("brewery_key"))
+    kept = keyed.groupBy("name_key", "brewery_key").agg(F.min("beer_id").alias("kept_beer_id"))
+    return (keyed.join(kept, ["name_key", "brewery_key"]).where("beer_id > kept_beer_id")
+                 .select("beer_id", "kept_beer_id").distinct())
+
+
+def merge_duplicate_beers(spark: SparkSession, root: str, served_root: str | None = None) -> DataFrame:
+    """Merge beers entered more than once into the entry with the lowest id, and let their
+    reviews and recommendation slots name it. All tables are published together; a later run
+    starts from them. Returns each removed beer with what was moved."""
+    served_root = served_root or scratch_path(spark, "served-after-merge")
+    ensure_checkpoint_dir(spark)
+    now = tables_now(spark, root, served_root)
+    reviews, recs = now["beer_reviews"], now["recommendations"]
+    merged = repeated_beers(now["beers"]).checkpoint(eager=True)
+    moved_slots = slot_rows(recs).join(merged, "beer_id")
+    counted = (merged
+               .join(reviews.groupBy(F.col("review_beer_id").alias("beer_id")).agg(
+                   F.count("*").alias("moved_reviews")), "beer_id", "left")
+               .join(moved_slots.groupBy("beer_id").agg(F.count("*").alias("moved_slots")), "beer_id", "left")
+               .fillna(0, ["moved_reviews", "moved_slots"]).checkpoint(eager=True))
+    names = merged.toDF("review_beer_id", "_kept")
+    moves = moved_slots.groupBy("rec_id").agg(
+        F.map_from_entries(F.collect_set(F.struct("beer_id", "kept_beer_id"))).alias("_moves"))
+    frames = now | {
+        "beers": now["beers"].join(merged, "beer_id", "left_anti"),
+        "beer_reviews": reviews.join(names, "review_beer_id", "left").withColumn(
+            "review_beer_id", F.coalesce("_kept", "review_beer_id")).select(*reviews.columns),
+        "recommendations": recs.join(moves, "rec_id", "left").select(
+            *[F.coalesce(F.try_element_at("_moves", F.col(c)), F.col(c)).alias(c) if c in SLOT_COLUMNS
+              else F.col(c) for c in recs.columns])}
+    publish.publish_together(spark, frames, served_root, keys=TABLE_KEYS)
+    return counted
+
+
 def detail_records(beers: DataFrame, reviews: DataFrame) -> DataFrame:
     """``(beer_id, json)``: each beer's detail record with a fixed key order; NULL
     values are written as null, decimals as numbers."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import model as als
-from ..operators.lists import to_wide
+from ..operators.lists import slot_rows, to_wide
 from ..operators.numbering import number_rows
 from ..operators.refill import refill
 from ..operators.stats import beer_review_stats, mean_overall, valid_reviews
@@ -243,3 +243,44 @@ def approx_model_candidates(spark: SparkSession, root: str, k: int = K, slack: f
     """Approximate top-``k`` beers per trained user: as ``model_candidates``, but leaving out
     beers that could beat the ones found by no more than the share ``slack``."""
     return fit_model(spark, root).top_k(k, slack)
+
+
+def similar_beers(spark: SparkSession, root: str, k: int = K) -> DataFrame:
+    """For every rated beer, the ``k`` beers that users rate most alike, for "more like this"."""
+    return fit_model(spark, root).similar_beers(k)
+
+
+def list_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Per user, how the lists ``refreshed`` differ from ``stored`` (both wide)."""
+    old = slot_rows(stored).select("user_id", "beer_id", F.lit(True).alias("old")).distinct()
+    new = slot_rows(refreshed).select("user_id", "beer_id", "slot")
+    both = old.join(new, ["user_id", "beer_id"], "full")
+
+    def beers(where: str, order: str) -> Column:
+        found = F.array_sort(F.collect_list(F.when(F.expr(where), F.struct(F.col(order).alias("place"), "beer_id"))))
+        return F.transform(found, lambda x: x["beer_id"])
+
+    changes = both.groupBy("user_id").agg(
+        F.count("old").cast("int").alias("stored_count"), F.count("slot").cast("int").alias("refreshed_count"),
+        beers("old AND slot IS NOT NULL", "slot").alias("kept_beers"),
+        beers("slot IS NULL", "beer_id").alias("dropped_beers"),
+        beers("old IS NULL", "slot").alias("new_beers"))
+    # Users whose lists are all empty have a row too.
+    users = stored.select("recommendation_user_id").union(refreshed.select("recommendation_user_id"))
+    everyone = users.toDF("user_id").where("user_id IS NOT NULL").distinct()
+    none = F.array().cast("array<bigint>")
+    return everyone.join(changes, "user_id", "left").select(
+        "user_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("stored_count", "refreshed_count")],
+        *[F.coalesce(c, none).alias(c) for c in ("kept_beers", "dropped_beers", "new_beers")])
+
+
+def recommendation_refresh_diff(spark: SparkSession, root: str, lists_dir: str | None = None) -> DataFrame:
+    """Rebuild all lists as the refresh does, but only compare them with the stored ones.
+
+    The rebuilt lists are kept as Parquet in ``lists_dir`` (default: a fresh folder under the
+    shared checkpoint root), so that exactly the reviewed lists can be published."""
+    t = Tables(spark, root)
+    lists_dir = lists_dir or scratch_path(spark, "reviewed-lists")
+    long, everyone, _ = rebuild_lists(t.accounts, t.beer_reviews)
+    wide_lists(long, everyone).write.parquet(lists_dir)
+    return list_changes(t.recommendations, spark.read.schema(RECOMMENDATIONS).parquet(lists_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import image_url, iso_utc_text
+from ..operators.lists import slot_rows
 from ..operators.numbering import number_rows, page_count, requested_page, with_page
 from ..operators.search import NAME_TERM, STYLE_TERM, normalise_terms, search_catalog
 from ..operators.stats import ASPECTS, average_rate, beer_review_stats, with_catalog_stats
@@ -196,6 +197,28 @@ def recommendation_pages(spark: SparkSession, root: str) -> DataFrame:
                       "rec_id", "username", *SLOT_COLUMNS)
 
 
+def recommendation_uptake(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot of the stored lists: how many beers were shown, and how many of those their
+    user opened or reviewed at or after the first showing."""
+    t = Tables(spark, root)
+    asked = route_requests(t.api_requests, "beer_recs").select("request_id", "requested_at")
+    first = (recommendation_pages(spark, root).select("request_id", "rec_id").join(asked, "request_id")
+             .groupBy("rec_id").agg(F.min("requested_at").alias("shown_at")))
+    # The latest opening and review decide, so a pair is one row however often it occurs.
+    opened = route_requests(t.api_requests, "beer_detail").groupBy("user_id", "beer_id").agg(
+        F.max("requested_at").alias("opened_at"))
+    reviewed = t.beer_reviews.groupBy(F.col("review_user_id").alias("user_id"),
+                                      F.col("review_beer_id").alias("beer_id")).agg(
+        F.max("review_time").alias("reviewed_at"))
+    shown = (slot_rows(t.recommendations).join(first, "rec_id")
+             .join(opened, ["user_id", "beer_id"], "left").join(reviewed, ["user_id", "beer_id"], "left"))
+    counts = shown.groupBy("slot").agg(
+        F.count("*").alias("shown"), F.count_if(F.col("opened_at") >= F.col("shown_at")).alias("opened"),
+        F.count_if(F.col("reviewed_at") >= F.col("shown_at")).alias("reviewed"))
+    slots = spark.range(1, len(SLOT_COLUMNS) + 1).select(F.col("id").cast("int").alias("slot"))
+    return slots.join(counts, "slot", "left").fillna(0)
+
+
 # -- envelopes ------------------------------------------------------------------------------
 
 def list_request_envelopes(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlens.operators import model as als
+from brewlens.operators.lists import slot_rows
 from brewlens.plans import recommend, stored_lists
+from brewlens.schemas import RECOMMENDATIONS
 from brewlens.sources.tables import Tables
 
 
@@ -132,3 +134,44 @@ def test_model_handles_64_bit_ids(spark):
     top = fitted.top_k(3).collect()
     assert {r.beer_id for r in top} <= {r[1] for r in rows}
     assert all(r.user_id >= big for r in top)
+
+
+def test_similar_beers_equal_brute_force(fitted):
+    _, beers = _factors(fitted)
+    unit = {b: v / np.linalg.norm(v) for b, v in beers.items() if v.any()}
+    near = fitted.similar_beers(10).toPandas()
+    assert set(near.beer_id) == set(unit)
+    for beer, found in near.groupby("beer_id"):
+        found = found.sort_values("rank")
+        cosines = {b: unit[beer] @ v for b, v in unit.items() if b != beer}
+        assert list(found["rank"]) == list(range(1, min(10, len(cosines)) + 1))
+        assert found.similar_beer_id.is_unique and beer not in set(found.similar_beer_id)
+        assert np.allclose(found.similarity, sorted(cosines.values(), reverse=True)[:10])
+        assert np.allclose(found.similarity, [cosines[b] for b in found.similar_beer_id])
+    both = {(r.beer_id, r.similar_beer_id): r.similarity for r in near.itertuples()}
+    assert all(both.get((b, a), s) == s for (a, b), s in both.items())
+
+
+def test_list_changes(spark):
+    def lists(rows):
+        return spark.createDataFrame([(n, user, *beers, *[None] * (10 - len(beers)))
+                                      for n, (user, beers) in enumerate(rows)], RECOMMENDATIONS)
+
+    stored = lists([(1, [5, None, 3, 5]), (1, [9, 3]), (2, []), (4, [8, 7])])
+    got = recommend.list_changes(stored, lists([(1, [7, 3, 5, 2]), (2, []), (3, [6, 1])]))
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 3, 4, [3, 5], [9], [7, 2]), (2, 0, 0, [], [], []), (3, 0, 2, [], [], [6, 1]),
+        (4, 2, 0, [], [7, 8], [])]
+
+
+def test_reviewed_lists_are_kept_for_publication(spark, small_root, tmp_path):
+    t = Tables(spark, small_root)
+    changes = recommend.recommendation_refresh_diff(spark, small_root, str(tmp_path / "lists")).toPandas()
+    kept = slot_rows(spark.read.parquet(str(tmp_path / "lists"))).toPandas().groupby("user_id").beer_id.agg(set)
+    seen = {(r.user_id, r.beer_id) for r in recommend.seen_pairs_of(t.beer_reviews).collect()}
+    assert changes.user_id.is_unique and set(kept.index) <= set(changes.user_id)
+    for r in changes.itertuples():
+        lists = [*r.kept_beers, *r.new_beers]
+        assert set(lists) == kept.get(r.user_id, set()) and len(lists) == r.refreshed_count
+        assert r.stored_count == len(r.kept_beers) + len(r.dropped_beers)
+        assert not any((r.user_id, b) in seen for b in lists)
