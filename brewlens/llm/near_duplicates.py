@@ -14,8 +14,15 @@ Coordinates are combined into band keys; texts that share a key are candidates.
 copies can hold a third of all documents, so pairs within a key are never listed. Each key
 has a hub, the member that shares most keys with others, and members are compared with the
 hub only: an original text becomes the hub of its copies. Longer keys inside the bands give
-texts that fall out with a hub others to be compared with. The work stays in proportion to
-the number of documents. Every candidate pair is checked on the whole texts.
+texts that fall out with a hub others to be compared with. Every candidate pair is checked on
+the whole texts.
+
+This leaves pairs that share a key but neither a hub nor, so far, a class, such as two versions
+of one page among many pages made from one template. Their texts are searched without loss: of
+two texts as similar as ``SIMILARITY``, the rarest shingles of one include a rare shingle of the
+other (prefix filtering), so only texts that share one are compared. Words of a template are
+common, so its pages don't meet by them. The work grows with the pairs that come close to
+``SIMILARITY`` without being linked.
 
 Texts with the same bytes are one node from the start. Classes come from repeated star
 contraction of the links, as joins and grouped minima over the link table.
@@ -31,18 +38,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import table_path
-from ..workers import on_batches
+from ..workers import on_batches, ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 16, 4
 COORDINATES = BANDS * BAND_SIZE
 SKETCHED_TOGETHER = 200
+# Shingles are counted in so many groups to tell rare from common ones. The counts pass through
+# the driver; fewer groups cost time, not results.
+COUNTERS = 2**17
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -181,8 +192,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (node, hub) that share a key; ``nodes`` has node and keys."""
+def shared_keys(nodes: DataFrame) -> DataFrame:
+    """key, place, node and hub for each key that several nodes have; ``nodes`` has node and keys."""
     # Joins below name the place of a key besides the key: its tables are dealt anew for the
     # join, which lets adaptive execution split the rows of a very common key.
     each = nodes.select("node", F.posexplode("keys").alias("place", "key"))
@@ -192,8 +203,90 @@ def candidates(nodes: DataFrame) -> DataFrame:
     hubs = (members.join(central, "node").groupBy("key")
                    .agg(F.first("place").alias("place"),
                         F.max(F.struct("reach", -F.col("node"))).alias("top")))
-    pairs = members.join(hubs, ["key", "place"]).select("node", (-F.col("top.col2")).alias("hub"))
-    return pairs.where("node != hub").distinct()
+    hubs = stored(hubs.select("key", "place", (-F.col("top.col2")).alias("hub")), "hubs")
+    return members.join(hubs, ["key", "place"])
+
+
+def unsettled(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """node and root of the members of keys that hold, besides the hub, several classes."""
+    # Who shares a longer key also shares the keys of its bands.
+    others = shared.where((F.col("place") < BANDS) & (F.col("n") > 2) & (F.col("node") != F.col("hub")))
+    placed = others.join(classes, "node", "left").select(
+        "key", "place", "node", F.coalesce("root", "node").alias("root"))
+    mixed = (placed.groupBy("key").agg(F.first("place").alias("place"), F.min("root").alias("least"),
+                                       F.max("root").alias("greatest")).where("least < greatest"))
+    return placed.join(mixed, ["key", "place"]).select("node", "root").distinct()
+
+
+def occurrences(text: str | None) -> np.ndarray:
+    """A hash of each shingle's first, second, ... occurrence: as sets, these are as similar as
+    the weighted shingles."""
+    elements, counts = shingles(text)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(elements, counts) + nth.astype(np.uint64) * ODD)
+
+
+def counters(texts: DataFrame) -> np.ndarray:
+    """How many shingles of the texts fall to each counter."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, (occurrences(text) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    ship_package(texts.sparkSession)
+    found = (texts.select("text").mapInPandas(counted, "counter long, n long")
+                  .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
+    total = np.zeros(COUNTERS, np.int64)
+    total[found["counter"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return total
+
+
+def rarest(text: str | None, common: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of shingles, and the rarest of them, rarest first: so many that a similar text
+    can't lack them all."""
+    found = occurrences(text)
+    order = np.lexsort((found, common[(found % np.uint64(COUNTERS)).astype(np.int64)]))
+    needed = int(np.ceil(SIMILARITY * len(found) - 1e-6))
+    return len(found), found[order[:len(found) - needed + 1]].view(np.int64)
+
+
+def rarest_of(text: Column, common: Broadcast) -> Column:
+    def rare(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([rarest(t, common.value) for t in texts], columns=["size", "rare"])
+
+    return on_batches(rare, "size int, rare array<bigint>", text)
+
+
+def close_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (node, hub) of different classes, among them all that are similar enough; ``texts``
+    has node, root and text."""
+    common = texts.sparkSession.sparkContext.broadcast(counters(texts))
+    rare = stored(texts.select("node", "root", rarest_of(F.col("text"), common).alias("r"))
+                       .select("node", "root", "r.*"), "rare-shingles")
+    # As with keys, a second column has the tables dealt anew for the join.
+    each = (rare.select("node", "root", "size", F.posexplode("rare").alias("at", "shingle"))
+                .withColumn("part", F.pmod("shingle", F.lit(1000))))
+    mixed = (each.groupBy("shingle").agg(F.first("part").alias("part"), F.min("root").alias("least"),
+                                         F.max("root").alias("greatest")).where("least < greatest"))
+    shared = stored(each.join(mixed.select("shingle", "part"), ["shingle", "part"]), "shared-shingles")
+    # The shorter text of a similar pair lacks fewer shingles than the longer one may.
+    both = SIMILARITY / (1 + SIMILARITY)
+    short = shared.where(F.col("at") <= F.col("size") - F.ceil(2 * both * F.col("size") - 1e-6))
+    # By way of the classes, members of one class never meet.
+    classes = shared.select("shingle", "part", F.col("root").alias("other")).distinct()
+    faced = short.join(classes, ["shingle", "part"]).where("root != other")
+    longer = shared.select("shingle", F.col("root").alias("other"), F.col("node").alias("hub"),
+                           F.col("size").alias("hub_size"), F.col("at").alias("hub_at"))
+    left = F.least(F.col("size") - F.col("at"), F.col("hub_size") - F.col("hub_at"))
+    return (faced.join(longer, ["shingle", "other"])
+                 .where((F.col("size") <= F.col("hub_size"))
+                        & (F.col("size") >= SIMILARITY * F.col("hub_size") - 1e-6)
+                        & (left >= both * (F.col("size") + F.col("hub_size")) - 1e-6))
+                 .select("node", "hub").distinct())
 
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -241,11 +334,18 @@ def duplicate_class_of(docs: DataFrame) -> DataFrame:
     with_words = sketched.where("keys IS NOT NULL")
     texts = with_words.groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("length").alias("length"), F.first("keys").alias("keys"))
-    links = verified(candidates(texts), docs)
+    shared = shared_keys(texts)
+    links = verified(shared.where("node != hub").select("node", "hub").distinct(), docs)
     copies = (with_words.select("digest", "length", "doc_id")
                         .join(texts.select("digest", "length", "node"), ["digest", "length"])
                         .where("doc_id != node").select("doc_id", "node"))
     classes = components(links.union(copies))
+    apart = stored(docs.select(F.col("doc_id").alias("node"), "text")
+                       .join(unsettled(shared, classes), "node"), "unsettled")
+    if not apart.isEmpty():
+        more = stored(verified(close_pairs(apart), apart.withColumnRenamed("node", "doc_id")), "more-links")
+        if not more.isEmpty():
+            classes = components(classes.union(more))
     return (sketched.select("doc_id").join(classes.toDF("doc_id", "root"), "doc_id", "left")
                     .select("doc_id", F.coalesce("root", "doc_id").alias("class_id")))
 

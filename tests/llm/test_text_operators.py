@@ -65,6 +65,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i + 1: r + 1 for i, r in enumerate(root)}
 
 
+def test_similar_pages_of_one_template_are_found(spark):
+    rng = random.Random(8)
+    template = prose(rng, 150)
+    pages = [f"{template} {prose(rng, 22)}" for _ in range(500)]
+    # Second versions that keep a part of the page's own words.
+    texts = pages + [" ".join(page.split()[:160]) + " " + prose(rng, 12) for page in pages[:60]]
+    alike = near_duplicates.similarity
+    assert alike(texts[0], texts[1]) < near_duplicates.SIMILARITY <= min(map(alike, texts[:60], texts[500:]))
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_class_of(docs_of(spark, texts)).collect()}
+    assert got == {i + 1: i - 499 if i >= 500 else i + 1 for i in range(560)}
+
+
 def test_signatures_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(3)
     elements = rng.integers(1, 2**62, 90).astype(np.uint64)
