@@ -1,15 +1,13 @@
-"""Remove passages that documents share, as content-defined chunks of lines.
+"""Remove passages that documents share, as chunks of lines.
 
-Texts are cut into chunks of whole lines. Where a chunk ends depends on the lines around the
-cut alone: a rolling hash over two line hashes picks the places, and a line of at least
-``ALONE_WORDS`` words, usually a paragraph, is a chunk of its own. So a passage is cut in the
-same way wherever it stands, and text inserted before it doesn't shift its chunks.
+Every two neighbouring lines are a chunk, and so is each line of at least ``ALONE_WORDS`` words,
+usually a paragraph. Blank lines don't count as neighbours. So a passage has the same chunks
+wherever it stands, and they cover it from its first line to its last.
 
-A chunk repeats when documents with different ids hold the same bytes. Chunks are grouped by
-the text itself, which compares all bytes; hashes only carry the outcome back. The document
-with the least id keeps the passage. In the others, neighbouring repeated chunks form a run,
-and runs of at least ``MIN_REPEAT_WORDS`` words are removed, so short lines that many
-documents happen to share stay.
+A chunk repeats when documents with different ids hold it, compared by 128 bits of hashes. The
+document with the least id keeps it. In the others, repeated chunks that touch form a run, and
+runs of at least ``MIN_REPEAT_WORDS`` words are removed, so short lines that many documents
+happen to share stay.
 
 Only built-in functions run. What is shared by very many documents is counted before it is
 shuffled, and joins on chunks can be split by adaptive execution.
@@ -29,88 +27,101 @@ from ..sources.tables import table_path
 
 ALONE_WORDS = 8
 MIN_REPEAT_WORDS = 40
-# Without spaces, so many characters count as a word.
+# Scripts without spaces: about two Chinese or Japanese characters are a word, and about four
+# of Thai, Lao, Burmese or Khmer.
+HAN_KANA = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+SOUTHEAST = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+WORD = rf"[^\s{HAN_KANA}{SOUTHEAST}]+|[{HAN_KANA}]{{1,2}}|[{SOUTHEAST}]{{1,4}}"
+# In other text with few spaces, so many characters count as a word.
 WORD_CHARS = 12
-# Short lines end a chunk at one place in so many.
-CUT_EVERY = 2
 
 
 def word_count(text: Column) -> Column:
-    """Words as runs between spaces; text without spaces counts by its length."""
-    length = F.length(text)
-    return F.greatest(length - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1,
-                      (length / WORD_CHARS).cast("int"))
+    """Words between white space; text without spaces counts by its length."""
+    return F.greatest(F.regexp_count(text, F.lit(WORD)), (F.length(text) / WORD_CHARS).cast("int"))
+
+
+def filled_lines(text: Column) -> Column:
+    """Number (from 1), words and text of each line that isn't blank."""
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(
+        (i + 1).alias("line"), word_count(x).alias("words"), x.alias("text")))
+    return F.filter(lines, lambda x: x["text"].rlike(r"\S"))
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, version (a hash of the text) and each chunk: its first line (from 1), number
-    of lines, words, text and hash."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"),
-                        F.split("text", "\n").alias("lines")).where("lines IS NOT NULL")
-    known = lines.withColumn("info", F.transform("lines", lambda x: F.struct(
-        F.xxhash64(x).alias("hash"), word_count(x).alias("words"))))
-
-    def ends(i: Column) -> Column:
-        line, after = F.get("info", i - 1), F.get("info", i)
-        rolled = F.xxhash64(F.get("info", i - 2)["hash"], line["hash"])
-        return (after.isNull() | (line["words"] >= ALONE_WORDS) | (after["words"] >= ALONE_WORDS)
-                | (F.pmod(rolled, F.lit(CUT_EVERY)) == 0))
-
-    cut = known.select("doc_id", "version", "lines",
-                       F.filter(F.sequence(F.lit(1), F.size("info")), ends).alias("ends"))
-    pieces = F.transform("ends", lambda end, i: F.struct(
-        (F.coalesce(F.get("ends", i - 1), F.lit(0)) + 1).alias("first"), end.alias("last")))
-    texts = F.transform(pieces, lambda p: F.struct(
-        p["first"].alias("first"), (p["last"] - p["first"] + 1).alias("n_lines"),
-        F.array_join(F.slice("lines", p["first"], p["last"] - p["first"] + 1), "\n").alias("chunk")))
-    each = cut.select("doc_id", "version", F.explode(texts).alias("c")).select("doc_id", "version", "c.*")
-    return each.select("*", word_count(F.col("chunk")).alias("words"), F.xxhash64("chunk").alias("hash"))
-
-
-def repeated_chunks(each: DataFrame) -> DataFrame:
-    """hash, words and owner (the least doc_id) of the chunks that several ids hold."""
-    same_bytes = (each.groupBy("chunk").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-                      .select(F.xxhash64("chunk").alias("hash"), word_count(F.col("chunk")).alias("words"),
-                              "owner", "last"))
-    # Should two texts share a hash, neither counts as repeated.
-    return (same_bytes.groupBy("hash")
-                      .agg(F.count("*").alias("texts"), F.max("words").alias("words"),
-                           F.min("owner").alias("owner"), F.max("last").alias("last"))
-                      .where("texts = 1 AND owner < last").select("hash", "words", "owner"))
-
-
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """doc_id, version and the runs to remove: first line, last line, words."""
+    """doc_id, version (a hash of the text) and each chunk: its place and two hashes. The place
+    is twice the index of its first filled line, and one more if the next line belongs to it."""
+    hashed = F.transform(filled_lines(F.col("text")), lambda x: F.struct(
+        F.xxhash64(x["text"]).alias("hash"), F.xxhash64(F.lit(1), x["text"]).alias("check"),
+        (x["words"] >= ALONE_WORDS).alias("long")))
+    known = docs.where("text IS NOT NULL").select(
+        "doc_id", F.xxhash64("text").alias("version"), hashed.alias("info"))
+
+    def starting(line: Column, i: Column) -> Column:
+        after = F.get("info", i + 1)
+        alone = F.struct((2 * i).alias("place"), line["hash"].alias("hash"), line["check"].alias("check"))
+        pair = F.struct((2 * i + 1).alias("place"), F.xxhash64(line["hash"], after["hash"]).alias("hash"),
+                        F.xxhash64(line["check"], after["check"]).alias("check"))
+        return F.array(F.when(line["long"], alone), F.when(after.isNotNull(), pair))
+
+    each = F.filter(F.flatten(F.transform("info", starting)), lambda c: c.isNotNull())
+    return known.select("doc_id", "version", F.explode(each).alias("c")).select("doc_id", "version", "c.*")
+
+
+def repeated_places(docs: DataFrame) -> DataFrame:
+    """doc_id, version and the places of chunks that a document with a lesser id has."""
     each = chunks(docs)
-    # The join also names the words, so that both sides are dealt anew and can be split.
-    copies = (each.select("doc_id", "version", "first", "n_lines", "words", "hash")
-                  .join(repeated_chunks(each), ["hash", "words"]).where("doc_id > owner"))
-    places = copies.groupBy("doc_id", "version").agg(
-        F.array_sort(F.collect_set(F.struct("first", "n_lines", "words"))).alias("places"))
-
-    def grow(runs: Column, place: Column) -> Column:
-        """Add a chunk to the run that it continues, or start one."""
-        last = F.get(runs, F.size(runs) - 1)
-        end = place["first"] + place["n_lines"] - 1
-        joined = F.struct(last["first"].alias("first"), end.alias("last"),
-                          (last["words"] + place["words"]).alias("words"))
-        alone = F.struct(place["first"].alias("first"), end.alias("last"), place["words"].alias("words"))
-        return F.when(last["last"] + 1 == place["first"],
-                      F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(joined))
-                      ).otherwise(F.concat(runs, F.array(alone)))
-
-    none = F.array().cast("array<struct<first:int,last:int,words:int>>")
-    runs = F.filter(F.aggregate("places", none, grow), lambda r: r["words"] >= MIN_REPEAT_WORDS)
-    return places.select("doc_id", "version", runs.alias("runs")).where(F.size("runs") > 0)
+    # Should two chunks share a hash but not the other, neither counts as repeated.
+    repeated = (each.groupBy("hash").agg(F.min("check").alias("check"), F.max("check").alias("other"),
+                                         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                    .where("check = other AND owner < last").select("hash", "check", "owner"))
+    # The join also names the second hash, so that both sides are dealt anew and can be split.
+    copies = each.join(repeated, ["hash", "check"]).where("doc_id > owner")
+    return copies.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set("place")).alias("places"))
+
+
+def long_runs(places: str, lines: str) -> Column:
+    """The runs to remove: first line, last line and words, from the columns with the places of
+    repeated chunks and the filled lines."""
+    run = "struct<first:int,last:int,words:int>"
+    state_type = f"struct<done:array<{run}>,now:{run}>"
+
+    def closed(state: Column) -> Column:
+        now = state["now"]
+        return F.when(now["words"] >= MIN_REPEAT_WORDS, F.concat(state["done"], F.array(now))).otherwise(state["done"])
+
+    def grow(state: Column, place: Column) -> Column:
+        """Add a chunk's lines to the run that it touches, or start one."""
+        now, first = state["now"], F.floor(place / 2).cast("int")
+        end = first + place % 2
+        touches = first <= now["last"] + 1
+
+        def words(i: Column) -> Column:
+            fresh = (i <= end) & (~touches | (i > now["last"]))
+            return F.when(fresh, F.get(lines, i)["words"]).otherwise(0)
+
+        grown = F.struct(F.when(touches, now["first"]).otherwise(first).alias("first"),
+                         F.when(touches, F.greatest(now["last"], end)).otherwise(end).alias("last"),
+                         (F.when(touches, now["words"]).otherwise(0) + words(first) + words(first + 1)).alias("words"))
+        return F.struct(F.when(touches, state["done"]).otherwise(closed(state)).alias("done"),
+                        grown.alias("now")).cast(state_type)
+
+    start = F.struct(F.array().cast(f"array<{run}>").alias("done"),
+                     F.struct(F.lit(-2).alias("first"), F.lit(-2).alias("last"), F.lit(0).alias("words")).alias("now"))
+    runs = F.aggregate(places, start.cast(state_type), grow, closed)
+    return F.transform(runs, lambda r: F.struct(F.get(lines, r["first"])["line"].alias("first"),
+                                                F.get(lines, r["last"])["line"].alias("last"), r["words"].alias("words")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with shortened texts, and ``removed_lines`` and ``removed_words`` (names that
     the input must not have)."""
-    runs = repeated_runs(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"),
-                                      F.col("runs").alias("_runs"))
-    found = docs.join(runs, (docs["doc_id"] == F.col("_id"))
+    places = repeated_places(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"),
+                                          F.col("places").alias("_places"))
+    found = docs.join(places, (docs["doc_id"] == F.col("_id"))
                       & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
+    found = found.withColumn("_lines", F.when(F.col("_places").isNotNull(), filled_lines(docs["text"])))
+    found = found.withColumn("_runs", long_runs("_places", "_lines"))
 
     def stays(_: Column, i: Column) -> Column:
         return ~F.exists("_runs", lambda r: (i + 1).between(r["first"], r["last"]))
@@ -120,7 +131,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def total(size: Callable[[Column], Column]) -> Column:
         return F.coalesce(F.aggregate("_runs", F.lit(0), lambda n, r: n + size(r)), F.lit(0)).cast("long")
 
-    columns = [F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept).alias("text")
+    columns = [F.when(F.coalesce(F.size("_runs"), F.lit(0)) <= 0, F.col("text")).otherwise(kept).alias("text")
                if c == "text" else F.col(c) for c in docs.columns]
     return found.select(*columns, total(lambda r: r["last"] - r["first"] + 1).alias("removed_lines"),
                         total(lambda r: r["words"]).alias("removed_words"))

@@ -101,6 +101,23 @@ def test_shared_passage_stays_in_the_first_document(spark):
         assert got[i].removed_lines == 4
 
 
+def test_shared_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(9)
+
+    def lines(n, size):
+        return [prose(rng, min(size, n - i)) for i in range(0, n, size)]
+
+    passages = [lines(n, size) for n in (51, 56, 60) for size in range(1, 8) for _ in range(3)]
+    # Made-up text without spaces: 110 characters are about 55 words.
+    passages += [["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(22)) for _ in range(5)]]
+    around = [[(lines(20, size), lines(20, size)) for size in (2, 20)] for _ in passages]
+    texts = ["\n".join(around[i][k][0] + p + around[i][k][1]) for k in (0, 1) for i, p in enumerate(passages)]
+    got = {r.doc_id: r.text for r in line_chunks.without_repeats(docs_of(spark, texts)).collect()}
+    n = len(passages)
+    assert [got[i + 1] for i in range(n)] == texts[:n]
+    assert [got[n + i + 1] for i in range(n)] == ["\n".join(a[1][0] + a[1][1]) for a in around]
+
+
 def test_tokens_of_pieces_are_those_of_the_whole(monkeypatch):
     ranks = byte_bpe.rank_file()
     text = "It's  a test,\n\n  of 12345 words\t\x1f and   spaces \u00a0 x\u2003y\n" * 20
