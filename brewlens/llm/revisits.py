@@ -12,8 +12,8 @@ a revisit looks at its own hour first, then at the latest response of the hours
 which is one row an hour. So a URL with a large share of all records is spread over tasks.
 
 Only built-in functions run. Defined results: one row for each revisit, also repeated ones. Of
-responses fetched at the same moment the greatest record_id counts; a response that repeats an
-id counts once. Revisits without a URL or time have no earlier response. Header names are
+responses fetched at the same moment the greatest record_id counts; a response that repeats
+both id and time counts once. Revisits without a URL or time have no earlier response. Header names are
 compared in lower case. Extra columns don't matter.
 """
 
@@ -105,7 +105,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("record_id").cast("string").alias("source_key"), F.unix_micros("fetched_at").alias("at"),
         F.coalesce("headers", F.create_map().cast("map<string,string>")).alias("stored"), "body")
     # Named with the time, the responses are dealt anew and a popular one can be split.
-    once = responses.dropDuplicates(["source_key"])
+    once = responses.dropDuplicates(["source_key", "at"])
     joined = revisits.join(once, ["source_key", "at"], "left")
     headers = F.when(F.col("source_id").isNull(), F.col("fresh")).otherwise(
         merged_headers(lower_names(F.col("stored")), F.col("fresh")))

@@ -55,6 +55,16 @@ def test_revisits_find_the_latest_earlier_response(spark):
     assert next(r.headers for r in rows if r.record_id == "v1") == {"etag": "1", "content-length": "3", "age": "9"}
 
 
+def test_responses_of_one_id_are_told_apart_by_time(spark):
+    times = [dt.datetime(2024, 1, 1, hour) for hour in range(6)]
+    records = [("r", "a.org", t, 200, {"etag": str(i)}, f"body {i}") for i, t in enumerate(times)]
+    records += [(f"v{i}", "a.org", t + dt.timedelta(minutes=5), 304, {}, None) for i, t in enumerate(times)]
+    frame = spark.createDataFrame(records, "record_id string, url string, fetched_at timestamp, status int, "
+                                           "headers map<string,string>, body string")
+    found = {r.record_id: (r.body, r.headers) for r in revisits.resolve_revisits(frame).collect()}
+    assert found == {f"v{i}": (f"body {i}", {"etag": str(i)}) for i in range(6)}
+
+
 def test_small_sites_are_shrunk_towards_all(spark):
     rows = ([(i, "good.org", "/a", 0.9) for i in range(200)] + [(i, "bad.org", "/a", 0.1) for i in range(200, 400)]
             + [(400, "new.org", "/a", 0.1), (401, "new.org", "/a", 0.5)] + [(402, "bad.org", "/b", 0.5)])
