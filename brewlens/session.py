@@ -18,6 +18,9 @@ BASE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
+# Spark 4.1 takes the partitions of tables dealt by the same key for those of their union, also
+# after adaptive execution merged them differently. Groups of such a union then fall apart.
+UNION_PARTITIONS = "spark.sql.unionOutputPartitioning"
 
 
 def build_session(master: str = "local[*]", app_name: str = "brewlens",
@@ -26,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "brewlens",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(BASE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf[UNION_PARTITIONS] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -34,6 +38,11 @@ def build_session(master: str = "local[*]", app_name: str = "brewlens",
     return spark
 
 
+def deal_unions_anew(spark: SparkSession) -> None:
+    """Have Spark shuffle the rows of a union before grouping or joining them, in any session."""
+    spark.conf.set(UNION_PARTITIONS, "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import TABLES
+from ..session import deal_unions_anew
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,6 +29,7 @@ class Tables:
     """Lazy accessors for the tables below one root: ``Tables(spark, root).beers``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        deal_unions_anew(spark)
         self.spark = spark
         self.root = root
 
