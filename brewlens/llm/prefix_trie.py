@@ -44,6 +44,12 @@ SUMMED = f"{NODE}, parent_conv_id long, n_children long, n_leaves long, saved_to
 NOTHING = hashlib.sha256().hexdigest()
 
 
+def gathered(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of both, dealt by conversation. Left to itself, Spark 4.1 takes the partitions of two parts
+    that were each dealt by conversation for those of the whole, also after merging them differently."""
+    return first.union(second).repartition("conv_id")
+
+
 def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """A row for every beginning of every conversation, the empty one included: its digest and that
     of the beginning without the last turn, depth, length of the last text, and whether the
@@ -52,10 +58,10 @@ def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     said = turns.where("conv_id IS NOT NULL").select(
         "conv_id", F.lit(1).alias("said"), "turn", role.alias("role"), F.xxhash64(role, text).alias("hash"),
         F.xxhash64(F.lit(1), role, text).alias("check"), F.length(text).cast("long").alias("chars"))
-    empty = conversations.where("conv_id IS NOT NULL").select("conv_id").distinct().selectExpr(
-        "conv_id", "0", "NULL", "NULL", "0L", "0L", "0L")
+    named = [ids.where("conv_id IS NOT NULL").select("conv_id").distinct() for ids in (turns, conversations)]
+    empty = gathered(*named).distinct().selectExpr("conv_id", "0", "NULL", "NULL", "0L", "0L", "0L")
     order = Window.partitionBy("conv_id").orderBy("said", "turn", "role", "hash")
-    placed = said.union(empty).withColumn("depth", (F.row_number().over(order) - 1).cast("long"))
+    placed = gathered(said, empty).withColumn("depth", (F.row_number().over(order) - 1).cast("long"))
 
     def at_place(turn: str) -> Column:
         return F.when(F.col("said") == 1, F.xxhash64("depth", turn)).otherwise(F.lit(0).cast("long"))
@@ -177,8 +183,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     members without further turns. ``conversations`` (conv_id) may name some that have no turns.
     """
     ship_package(turns.sparkSession)
-    named = turns.select("conv_id")
-    rows = stored(prefixes(turns, named.union(conversations.select("conv_id")) if conversations else named), "prefixes")
+    rows = stored(prefixes(turns, conversations or turns), "prefixes")
     total = rows.count()
     node = [F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"),
             *(F.first(c).alias(c) for c in ("above_a", "above_b", "depth", "chars"))]
