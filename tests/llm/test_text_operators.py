@@ -118,6 +118,52 @@ def test_shared_passages_of_short_lines_go_whole(spark):
     assert [got[n + i + 1] for i in range(n)] == ["\n".join(a[1][0] + a[1][1]) for a in around]
 
 
+def common_lines(lines, earlier):
+    """Places of the lines in stretches of 40 words or more that an earlier text has too."""
+    found = set()
+    for other in earlier:
+        for i in range(len(lines)):
+            for j in range(len(other)):
+                if lines[i] == other[j] and not (i and j and lines[i - 1] == other[j - 1]):
+                    n = 0
+                    while i + n < len(lines) and j + n < len(other) and lines[i + n] == other[j + n]:
+                        n += 1
+                    if sum(len(x.split()) for x in lines[i:i + n]) >= line_chunks.MIN_REPEAT_WORDS:
+                        found.update(range(i, i + n))
+    return found
+
+
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(10)
+
+    def lines(words):
+        found = []
+        while words > 0:
+            # A number in each line keeps fresh lines from being equal by chance.
+            found.append(prose(rng, min(words, rng.choice([1, 2, 3, 5, 7, 8, 12, 25]))) + str(rng.randrange(10**9)))
+            words -= len(found[-1].split())
+        return found
+
+    passages = [lines(n) for n in [*range(51, 80), *range(5, 30)]]
+    # Fresh lines stand between the passages, so that short ones don't add up.
+    docs = [[x for _ in range(rng.randint(1, 5)) for x in lines(rng.randint(1, 60)) + rng.choice(passages)]
+            for _ in range(150)]
+    expected = ["\n".join(x for i, x in enumerate(own) if i not in common_lines(own, docs[:k]))
+                for k, own in enumerate(docs)]
+    table = docs_of(spark, ["\n".join(x) for x in docs])
+    got = {r.doc_id: r.text for r in line_chunks.without_repeats(table).collect()}
+    assert [got[i + 1] for i in range(len(docs))] == expected
+    kept = {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(table).collect()}
+    assert kept == {i + 1: text for i, text in enumerate(expected) if text}
+
+
+def test_runs_are_searched_once_for_each_text(spark):
+    kept = line_chunks.drop_repeated_lines(docs_of(spark, ["a\nb", "a\nb"]))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    filters = [x for x in plan.split("\n") if "Filter" in x]
+    assert "aggregate(" in plan and filters and not any("lambda" in x for x in filters)
+
+
 def test_tokens_of_pieces_are_those_of_the_whole(monkeypatch):
     ranks = byte_bpe.rank_file()
     text = "It's  a test,\n\n  of 12345 words\t\x1f and   spaces \u00a0 x\u2003y\n" * 20
