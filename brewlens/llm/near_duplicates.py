@@ -18,11 +18,11 @@ texts that fall out with a hub others to be compared with. Every candidate pair
 the whole texts.
 
 This leaves pairs that share a key but neither a hub nor, so far, a class, such as two versions
-of one page among many pages made from one template. Their texts are searched without loss: of
-two texts as similar as ``SIMILARITY``, the rarest shingles of one include a rare shingle of the
-other (prefix filtering), so only texts that share one are compared. Words of a template are
-common, so its pages don't meet by them. The work grows with the pairs that come close to
-``SIMILARITY`` without being linked.
+of one page among many pages made from one template. Their texts get further keys: of two texts
+as similar as ``SIMILARITY``, the rarest shingles of one include a rare shingle of the other
+(prefix filtering). Words of a template are common, so two versions of a page have rare shingles
+that few others have. Each of these keys has two hubs, so the work grows with the number of texts
+and keys alone.
 
 Texts with the same bytes are one node from the start. Classes come from repeated star
 contraction of the links, as joins and grouped minima over the link table.
@@ -42,9 +42,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
 from ..sources.tables import table_path
 from ..workers import on_batches, ship_package
+from .staging import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -185,13 +185,6 @@ def similarity_of(a: Column, b: Column) -> Column:
     return on_batches(compared, "double", a, b)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` as a table in the shared folder: computed once, safe from lost executors."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shared_keys(nodes: DataFrame) -> DataFrame:
     """key, place, node and hub for each key that several nodes have; ``nodes`` has node and keys."""
     # Joins below name the place of a key besides the key: its tables are dealt anew for the
@@ -262,8 +255,8 @@ def rarest_of(text: Column, common: Broadcast) -> Column:
 
 
 def close_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (node, hub) of different classes, among them all that are similar enough; ``texts``
-    has node, root and text."""
+    """Pairs (node, hub) of different classes that may be similar enough; ``texts`` has node, root
+    and text."""
     common = texts.sparkSession.sparkContext.broadcast(counters(texts))
     rare = stored(texts.select("node", "root", rarest_of(F.col("text"), common).alias("r"))
                        .select("node", "root", "r.*"), "rare-shingles")
@@ -273,20 +266,20 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     mixed = (each.groupBy("shingle").agg(F.first("part").alias("part"), F.min("root").alias("least"),
                                          F.max("root").alias("greatest")).where("least < greatest"))
     shared = stored(each.join(mixed.select("shingle", "part"), ["shingle", "part"]), "shared-shingles")
-    # The shorter text of a similar pair lacks fewer shingles than the longer one may.
-    both = SIMILARITY / (1 + SIMILARITY)
-    short = shared.where(F.col("at") <= F.col("size") - F.ceil(2 * both * F.col("size") - 1e-6))
-    # By way of the classes, members of one class never meet.
-    classes = shared.select("shingle", "part", F.col("root").alias("other")).distinct()
-    faced = short.join(classes, ["shingle", "part"]).where("root != other")
-    longer = shared.select("shingle", F.col("root").alias("other"), F.col("node").alias("hub"),
-                           F.col("size").alias("hub_size"), F.col("at").alias("hub_at"))
-    left = F.least(F.col("size") - F.col("at"), F.col("hub_size") - F.col("hub_at"))
-    return (faced.join(longer, ["shingle", "other"])
-                 .where((F.col("size") <= F.col("hub_size"))
-                        & (F.col("size") >= SIMILARITY * F.col("hub_size") - 1e-6)
-                        & (left >= both * (F.col("size") + F.col("hub_size")) - 1e-6))
-                 .select("node", "hub").distinct())
+    # As with keys, all members are compared with two hubs: the text that shares most shingles with
+    # others, and the one that shares fewest, which the others' class may have left out.
+    reach = shared.groupBy("node").agg(F.count("*").alias("reach"))
+    member = F.struct("reach", "node", "root", "size", "at")
+    hubs = (shared.join(reach, "node").groupBy("shingle", "part")
+                  .agg(F.array(F.max(member), F.min(member)).alias("hubs"))
+                  .select("shingle", "part", F.explode("hubs").alias("hub")))
+    # What two texts can share after this shingle, if it is their first in common.
+    left = F.least(F.col("size") - F.col("at"), F.col("hub.size") - F.col("hub.at"))
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("hub.size"))
+    return (shared.join(hubs, ["shingle", "part"])
+                  .where((F.col("root") != F.col("hub.root")) & (left >= needed - 1e-6))
+                  .select(F.least("node", "hub.node").alias("node"), F.greatest("node", "hub.node").alias("hub"))
+                  .distinct())
 
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
