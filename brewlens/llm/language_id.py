@@ -54,6 +54,11 @@ class LanguageModel:
     bits: np.ndarray
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; some that stand for numbers, as \u00bd, look like one."""
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
 def encoded(text: str) -> bytes:
     return START + text.lower().encode("utf-8", "replace")
 
@@ -119,7 +124,7 @@ def code_lengths(text: str, model: LanguageModel) -> np.ndarray:
 
 def identify(text: str | None, model: LanguageModel) -> tuple[str, float]:
     """The language, and its probability if all languages are equally likely at first."""
-    if not text or not model.languages or not LETTER.search(text):
+    if not text or not model.languages or not has_letter(text):
         return UNDETERMINED, 0.0
     bits = code_lengths(text, model)
     best = int(bits.argmin())

@@ -130,9 +130,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def texts(lines: str) -> Column:
         return F.transform(lines, lambda x: x["text"])
 
-    kept = (found.where("doc_id = owner").groupBy("hash", "size")
-                 .agg(F.min(F.struct("version", "start", texts("before").alias("before"), texts("after").alias("after")))
-                       .alias("kept")))
+    first = F.struct("version", "start", texts("before").alias("before"), texts("after").alias("after"))
+    kept = found.where("doc_id = owner").groupBy("hash").agg(F.first("size").alias("size"), F.min(first).alias("kept"))
     copies = found.where("doc_id > owner").join(kept, ["hash", "size"])
 
     def equal(side: str, place: Column, step: int) -> Column:

@@ -270,8 +270,8 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     # others, and the one that shares fewest, which the others' class may have left out.
     reach = shared.groupBy("node").agg(F.count("*").alias("reach"))
     member = F.struct("reach", "node", "root", "size", "at")
-    hubs = (shared.join(reach, "node").groupBy("shingle", "part")
-                  .agg(F.array(F.max(member), F.min(member)).alias("hubs"))
+    hubs = (shared.join(reach, "node").groupBy("shingle")
+                  .agg(F.first("part").alias("part"), F.array(F.max(member), F.min(member)).alias("hubs"))
                   .select("shingle", "part", F.explode("hubs").alias("hub")))
     # What two texts can share after this shingle, if it is their first in common.
     left = F.least(F.col("size") - F.col("at"), F.col("hub.size") - F.col("hub.at"))

@@ -4,8 +4,9 @@ Every text gets its base counts: words, symbols, repeated lines and words in rep
 passages. Texts that fail the base limits are rejected. The others go through further
 rules, one after the other, until one rejects. All rules must pass, so their order never
 changes a verdict, only its price: the order comes from a sample of texts, on which each
-rule's running time and share of rejections is measured, and rules that reject most per
-second come first.
+rule's running time and rejections are measured as they will be: on texts that pass the base
+limits and the rules before, whose base counts exist already. Rules that reject most per second
+come first.
 
 The sample has at most ``SAMPLE_TEXTS`` texts of ``SAMPLE_CHARS`` characters; all counts and
 verdicts cover whole texts.
@@ -16,7 +17,6 @@ does. Rows are kept one for one, with repeated rows; other columns stay as they
 
 from __future__ import annotations
 
-import re
 import time
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
+from .language_id import has_letter
 from ..workers import on_batches
 
 SAMPLE_TEXTS = 500
@@ -37,7 +38,6 @@ MAX_REPEAT_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
 NOT_SYMBOLS = bytes(set(range(256)) - set(SYMBOLS))
 CONTINUATION = bytes(range(0x80, 0xC0))
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class Text:
@@ -85,6 +85,11 @@ class Text:
             inside[k:n + k] |= again
         return int(inside.sum())
 
+    @property
+    def counts(self) -> tuple[int, ...]:
+        """The base counts."""
+        return len(self.words), self.word_chars, self.n_symbols, self.n_dup_lines, self.n_repeat_words
+
     @property
     def base_failed(self) -> bool:
         n = len(self.words)
@@ -109,7 +114,7 @@ def odd_word_length(text: Text) -> bool:
 def few_letters(text: Text) -> bool:
     """Over four of ten words have no letter."""
     words = text.data.decode("utf-8", "replace").split()
-    return 10 * sum(not LETTER.search(w) for w in words) > 4 * len(words)
+    return 10 * sum(not has_letter(w) for w in words) > 4 * len(words)
 
 
 def shouting(text: Text) -> bool:
@@ -124,26 +129,31 @@ RULES: tuple[Callable[[Text], bool], ...] = (
 
 
 def by_rejections_per_cost(texts: list[str], rules=RULES, clock=time.perf_counter) -> list[Callable]:
-    """The rules, those that reject most texts per second first."""
+    """The rules, always next the one that rejects most per second of what is left."""
+    left = [t for t in map(Text, texts) if t.counts and not t.base_failed]
+    ordered, waiting = [], list(rules)
+
     def worth(rule: Callable[[Text], bool]) -> float:
-        fresh = [Text(t) for t in texts]
         start = clock()
-        rejected = sum(map(rule, fresh))
+        rejected = sum(map(rule, left))
         return (rejected + 0.5) / max(clock() - start, 1e-9)
 
-    return sorted(rules, key=worth, reverse=True)
+    while waiting:
+        best = max(waiting, key=worth)
+        waiting.remove(best)
+        ordered.append(best)
+        left = [t for t in left if not best(t)]
+    return ordered
 
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, base_failed boolean, kept boolean, rejected_by string")
+            "n_repeat_words long, base_failed boolean, kept boolean")
 
 
 def verdict(text: str | None, rules: list[Callable[[Text], bool]]) -> tuple:
-    """Base counts, and the first rule that rejects."""
+    """Base counts, whether these fail, and whether the text is kept."""
     t = Text(text)
-    rule = "base" if t.base_failed else next((r.__name__ for r in rules if r(t)), None)
-    return (len(t.words), t.word_chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words,
-            rule == "base", rule is None, rule)
+    return (*t.counts, t.base_failed, not t.base_failed and not any(rule(t) for rule in rules))
 
 
 def judged(text: Column, rules: list[Callable[[Text], bool]]) -> Column:

@@ -4,6 +4,7 @@ up by the tests."""
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -187,7 +188,30 @@ def test_languages_of_unseen_texts():
     for kind in "ab":
         found = [language_id.identify(prose(rng, 8, kind), model) for _ in range(50)]
         assert sum(lang == kind and 0.5 < score <= 1 for lang, score in found) >= 49
-    assert language_id.identify("12 !?", model) == ("und", 0.0)
+    for text in ("12 !?", "\u00bd \u00b2 \u2167", "", None):
+        assert language_id.identify(text, model) == ("und", 0.0)
+
+
+def test_code_lengths_match_a_recursive_version():
+    rng = random.Random(12)
+    samples = {k: [prose(rng, 15, k), prose(rng, 4, k)] for k in "ab"}
+    model = language_id.train(samples)
+
+    def chance(data, context, symbol):
+        """Of a byte after up to three others, by the counts after the context or, escaping, a shorter one."""
+        after = [d[i] for d in data for i in range(3, len(d)) if d[i - len(context):i] == context]
+        shorter = chance(data, context[1:], symbol) if context else 1 / 256
+        if not after:
+            return shorter
+        total = len(after) + len(set(after))
+        return after.count(symbol) / total if symbol in after else len(set(after)) / total * shorter
+
+    text = "kato schuber zx"
+    for k, lang in enumerate(model.languages):
+        data = [language_id.START + t.encode() for t in samples[lang]]
+        own = language_id.START + text.encode()
+        bits = -sum(np.log2(chance(data, own[i - 3:i], own[i])) for i in range(3, len(own)))
+        assert abs(bits - language_id.code_lengths(text, model)[k]) < 0.01 * bits
 
 
 def test_code_lengths_are_probabilities():
@@ -227,14 +251,53 @@ def test_rules_are_ordered_by_rejections_per_cost():
         judge.__name__ = name
         return judge
 
-    rules = [rule("dear", 9, {b"a", b"b"}), rule("idle", 1, set()), rule("good", 1, {b"a"})]
-    ordered = rule_cascade.by_rejections_per_cost(["a", "b", "c"], rules, lambda: now[0])
+    texts = [f"{x} one two three four five six seven eight nine" for x in "abc"]
+    a, b, _ = (t.encode() for t in texts)
+    rules = [rule("dear", 9, {a, b}), rule("idle", 1, set()), rule("good", 1, {a})]
+    ordered = rule_cascade.by_rejections_per_cost([*texts, "too short"], rules, lambda: now[0])
     assert [r.__name__ for r in ordered] == ["good", "idle", "dear"]
     for order in (rules, ordered):
         kept = [rule_cascade.verdict(" ".join(prose(random.Random(7), 20).split()), order)[6]]
         assert kept == [True]
 
 
+def test_rules_are_timed_with_their_counts_at_hand():
+    now = [0.0]
+
+    def repeats(text):
+        now[0] += 1 if "n_repeat_words" in vars(text) else 100
+        return text.data.startswith(b"a")
+
+    def letters(text):
+        now[0] += 5
+        return text.data.startswith(b"a")
+
+    def never_left(text):
+        now[0] += 2
+        return text.data.startswith(b"a")
+
+    texts = [f"{x} one two three four five six seven eight nine" for x in "abcd"]
+    order = rule_cascade.by_rejections_per_cost(texts, [letters, never_left, repeats], lambda: now[0])
+    assert order == [repeats, never_left, letters]
+
+
+def test_base_counts_match_brute_force(spark):
+    rng = random.Random(11)
+    texts = [None, "", "".join(rng.choices(["a", "b", "c", " ", "\n", "\t", "#", "é", "|", "\u00a0"], k=4000))]
+    texts += ["".join(rng.choices(["ab ", "c ", "dd\n", "\n", "$ ", "é🍺 ", " \r"], k=rng.randint(1, 90))) for _ in range(200)]
+    docs = docs_of(spark, texts)
+    found = docs.select("doc_id", rule_cascade.judged(F.col("text"), []).alias("r")).select("doc_id", "r.*")
+    for row in found.collect():
+        text = texts[row.doc_id - 1] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        passages = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        again = {i + k for i, p in enumerate(passages) if passages.count(p) > 1 for k in range(5)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        failed = len(words) < 10 or 100 * len(again) > 20 * len(words)
+        assert tuple(row)[1:] == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+                                  len(lines) - len(set(lines)), len(again), failed, not failed)
+
+
 def test_base_counts():
     text = "a b c d e\nx a b c d e\n\na b c d e\n \n#1 $é |"
     t = rule_cascade.Text(text)
