@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (catalog, file_loads, imports, maintenance, recommend, reports, requests,
-                    stored_lists, writes)
+from .plans import (backtest, catalog, file_loads, imports, maintenance, nightly, recommend, reports,
+                    requests, stored_lists, writes)
 from .streaming import deletes, review_writes, signups
 
 _MODULES = [catalog, reports, requests, recommend, stored_lists, writes, maintenance, imports,
-            file_loads, review_writes, signups, deletes]
+            file_loads, backtest, nightly, review_writes, signups, deletes]
 
 JOB_NAMES = [
     "beer_leaderboard", "beer_rating_profile", "beer_search", "style_leaderboard",
@@ -32,6 +32,7 @@ JOB_NAMES = [
     "apply_review_updates", "validate_signups", "signup_outcomes", "register_accounts",
     "cascade_deletes", "import_review_files", "export_beer_details_json",
     "similar_beers", "recommendation_refresh_diff", "recommendation_uptake", "merge_duplicate_beers",
+    "recommender_backtest", "nightly_site_update",
     "review_csv_files", "account_csv_files", "beer_csv_files",
     "stream_review_writes", "stream_beer_rating_profile", "stream_signups",
     "stream_cascade_deletes",

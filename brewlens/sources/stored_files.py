@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -47,12 +48,16 @@ def records(content: str) -> Iterator[tuple[int, list[str | None] | None]]:
     nothing in it is None, ``""`` is empty text. A record that breaks the format has None for
     its fields and is the last."""
     body = content.partition("\n")[2]
+    # Python's reader takes a lone carriage return for a line end, so it is replaced meanwhile.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body)
+    body = re.sub(r"\r(?!\n)", stand_in, body)
     csv.field_size_limit(max(csv.field_size_limit(), len(body)))
     reader = csv.reader(io.StringIO(body, newline="\n"), strict=True, quoting=csv.QUOTE_NOTNULL)
     while True:
         line = reader.line_num + 2
         try:
-            yield line, next(reader)
+            fields = next(reader)
+            yield line, [f and f.replace(stand_in, "\r") for f in fields]
         except StopIteration:
             return
         except csv.Error:

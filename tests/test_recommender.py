@@ -51,12 +51,13 @@ def test_top_k_laws(fitted):
         assert outside.size == 0 or outside.max() <= g.score.min() + 1e-5
 
 
-def test_equal_scores_rank_by_beer_id_across_blocks():
+def test_equal_scores_rank_by_beer_id_across_blocks(monkeypatch):
+    monkeypatch.setattr(als, "BLOCK", 100)
     rng = np.random.default_rng(1)
     factors = np.repeat(rng.random((60, 10)), 20, axis=0)  # each beer has 19 equals
     ids = rng.permutation(len(factors)).astype(np.int64)
     users = pd.DataFrame({"user_id": range(40), "features": list(rng.random((40, 10)))})
-    got = als.best_beers(users, als.beer_blocks(ids, factors), 10)
+    got = als.best_beers(users, ids, factors, 10)
     for u, features in enumerate(users.features):
         scores = [sum(a * b for a, b in zip(features, row)) for row in factors]
         want = sorted(zip(ids, scores), key=lambda x: (-x[1], x[0]))[:10]
