@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (backtest, behaviour, catalog, file_loads, imports, maintenance, nightly, recommend,
-                    reports, requests, stored_lists, writes)
+                    reports, requests, stored_lists, typo_search, writes)
 from .streaming import deletes, review_writes, signups
 
 _MODULES = [catalog, reports, requests, recommend, stored_lists, writes, maintenance, imports,
-            file_loads, backtest, behaviour, nightly, review_writes, signups, deletes]
+            file_loads, backtest, behaviour, typo_search, nightly, review_writes, signups, deletes]
 
 JOB_NAMES = [
     "beer_leaderboard", "beer_rating_profile", "beer_search", "style_leaderboard",
@@ -33,7 +33,7 @@ JOB_NAMES = [
     "cascade_deletes", "import_review_files", "export_beer_details_json",
     "similar_beers", "recommendation_refresh_diff", "recommendation_uptake", "merge_duplicate_beers",
     "recommender_backtest", "nightly_site_update",
-    "rating_at_review_time", "site_visits",
+    "rating_at_review_time", "site_visits", "typo_tolerant_search",
     "review_csv_files", "account_csv_files", "beer_csv_files",
     "stream_review_writes", "stream_beer_rating_profile", "stream_signups",
     "stream_cascade_deletes",
