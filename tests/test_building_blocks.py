@@ -190,7 +190,7 @@ def test_utc_text_ignores_session_zone(spark):
 
 def test_job_names_resolve():
     from brewlens.jobs import JOB_NAMES, job
-    assert len(JOB_NAMES) == len(set(JOB_NAMES)) == 71
+    assert len(JOB_NAMES) == len(set(JOB_NAMES)) == 76
     assert all(callable(job(n)) for n in JOB_NAMES)
 
 
