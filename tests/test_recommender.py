@@ -64,6 +64,44 @@ def test_equal_scores_rank_by_beer_id_across_blocks(monkeypatch):
         assert list(got[got.user_id == u].beer_id) == [b for b, _ in want]
 
 
+def test_users_stop_at_beers_too_short_to_matter(monkeypatch):
+    monkeypatch.setattr(als, "BLOCK", 100)
+    rng = np.random.default_rng(2)
+    factors = rng.random((5000, 10)) + 0.5
+    factors[100:] /= 100
+    looked_at, products = [], als.screened
+    monkeypatch.setattr(als, "screened", lambda *a: (looked_at.append(b) or b for b in products(*a)))
+    wanted = list(rng.random((30, 10)) + 0.1)
+    got = als.best_beers(pd.DataFrame({"user_id": range(30), "features": wanted}), np.arange(5000), factors, 10)
+    assert len(got) == 300 and len(looked_at) == 1
+    asked = pd.DataFrame({"user_id": range(30), "beer_id": 4000, "features": wanted, "skipped": None,
+                          "beer_features": [factors[4000]] * 30})
+    assert (als.count_better(asked, np.arange(5000), factors, np.arange(5000), 10).better >= 10).all()
+    assert len(looked_at) == 2
+
+
+def test_few_bytes_of_users_still_use_all_cores(spark):
+    users = als.spread(spark.range(2000).withColumnRenamed("id", "user_id"))
+    assert users.select(F.spark_partition_id()).distinct().count() >= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_places_equal_brute_force(monkeypatch):
+    monkeypatch.setattr(als, "BLOCK", 50)
+    rng = np.random.default_rng(3)
+    factors = np.repeat(rng.random((100, 10)), 4, axis=0)  # each beer has 3 equals
+    ids, index = rng.permutation(400), rng.permutation(400)
+    named = rng.integers(0, 400, 200)
+    skipped = [set(rng.choice(400, 60).tolist()) - {int(index[n])} for n in named]
+    asked = pd.DataFrame({"user_id": range(200), "beer_id": ids[named], "features": list(rng.random((200, 10))),
+                          "beer_features": list(factors[named]), "skipped": [list(s) for s in skipped]})
+    got = als.count_better(asked, ids, factors, index, 100).better
+    for n, row in enumerate(asked.itertuples()):
+        scores = als.products(row.features, factors)
+        want = sum((s, -i) > (scores[named[n]], -row.beer_id) and x not in skipped[n]
+                   for s, i, x in zip(scores, ids, index, strict=True))
+        assert got[n] == want if want < 100 else got[n] >= 100
+
+
 def test_training_error_beats_mean(spark, small_root):
     row = recommend.training_error(spark, small_root).first()
     assert row.n_ratings > 0 and row.model_rmse < row.baseline_rmse
