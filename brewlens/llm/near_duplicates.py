@@ -21,8 +21,9 @@ This leaves pairs that share a key but neither a hub nor, so far, a class, such
 of one page among many pages made from one template. Their texts get further keys: of two texts
 as similar as ``SIMILARITY``, the rarest shingles of one include a rare shingle of the other
 (prefix filtering). Words of a template are common, so two versions of a page have rare shingles
-that few others have. Each of these keys has two hubs, so the work grows with the number of texts
-and keys alone.
+that few others have. Members of these keys are first compared with two hubs, which joins most
+classes. Then all pairs of members still in different classes are compared, if they share enough
+rare shingles.
 
 Texts with the same bytes are one node from the start. Classes come from repeated star
 contraction of the links, as joins and grouped minima over the link table.
@@ -254,34 +255,71 @@ def rarest_of(text: Column, common: Broadcast) -> Column:
     return on_batches(rare, "size int, rare array<bigint>", text)
 
 
-def close_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (node, hub) of different classes that may be similar enough; ``texts`` has node, root
-    and text."""
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """node, size and rare, see ``rarest``, of ``texts`` (node and text)."""
     common = texts.sparkSession.sparkContext.broadcast(counters(texts))
-    rare = stored(texts.select("node", "root", rarest_of(F.col("text"), common).alias("r"))
-                       .select("node", "root", "r.*"), "rare-shingles")
+    return stored(texts.select("node", rarest_of(F.col("text"), common).alias("r"))
+                       .select("node", "r.*"), "rare-shingles")
+
+
+def shared_shingles(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """node, root, size, shingle and its place ``at`` for the rare shingles that several classes have."""
     # As with keys, a second column has the tables dealt anew for the join.
-    each = (rare.select("node", "root", "size", F.posexplode("rare").alias("at", "shingle"))
-                .withColumn("part", F.pmod("shingle", F.lit(1000))))
+    rooted = rare.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    each = (rooted.select("node", "root", "size", F.posexplode("rare").alias("at", "shingle"))
+                  .withColumn("part", F.pmod("shingle", F.lit(1000))))
     mixed = (each.groupBy("shingle").agg(F.first("part").alias("part"), F.min("root").alias("least"),
                                          F.max("root").alias("greatest")).where("least < greatest"))
-    shared = stored(each.join(mixed.select("shingle", "part"), ["shingle", "part"]), "shared-shingles")
-    # As with keys, all members are compared with two hubs: the text that shares most shingles with
-    # others, and the one that shares fewest, which the others' class may have left out.
+    return stored(each.join(mixed.select("shingle", "part"), ["shingle", "part"]), "shared-shingles")
+
+
+def may_be_similar(size: Column, at: Column, other_size: Column, other_at: Column) -> Column:
+    """Whether two texts can share enough if this shingle is their first in common."""
+    needed = SIMILARITY / (1 + SIMILARITY) * (size + other_size)
+    return F.least(size - at, other_size - other_at) >= needed - 1e-6
+
+
+def pairs_with_hubs(shared: DataFrame) -> DataFrame:
+    """Pairs (node, hub) of different classes that may be similar enough, from comparing all members
+    of a rare shingle with two hubs. This joins most classes that belong together."""
+    # The text that shares most shingles with others, and the one that shares fewest, which the
+    # others' class may have left out.
     reach = shared.groupBy("node").agg(F.count("*").alias("reach"))
     member = F.struct("reach", "node", "root", "size", "at")
     hubs = (shared.join(reach, "node").groupBy("shingle")
                   .agg(F.first("part").alias("part"), F.array(F.max(member), F.min(member)).alias("hubs"))
                   .select("shingle", "part", F.explode("hubs").alias("hub")))
-    # What two texts can share after this shingle, if it is their first in common.
-    left = F.least(F.col("size") - F.col("at"), F.col("hub.size") - F.col("hub.at"))
-    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("hub.size"))
     return (shared.join(hubs, ["shingle", "part"])
-                  .where((F.col("root") != F.col("hub.root")) & (left >= needed - 1e-6))
+                  .where((F.col("root") != F.col("hub.root"))
+                         & may_be_similar(F.col("size"), F.col("at"), F.col("hub.size"), F.col("hub.at")))
                   .select(F.least("node", "hub.node").alias("node"), F.greatest("node", "hub.node").alias("hub"))
                   .distinct())
 
 
+def close_pairs(shared: DataFrame, rare: DataFrame) -> DataFrame:
+    """All pairs (node, hub) of different classes that may be similar enough."""
+    # Members of a shingle's largest class needn't be compared with each other.
+    largest = (shared.groupBy("shingle", "root").agg(F.first("part").alias("part"), F.count("*").alias("n"))
+                     .groupBy("shingle").agg(F.first("part").alias("part"), F.max_by("root", "n").alias("largest")))
+    members = stored(shared.join(largest, ["shingle", "part"]), "shingles-by-class")
+    others = members.where("root != largest").select(
+        "shingle", "part", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "at")])
+    pairs = (members.join(others, ["shingle", "part"])
+                    .where((F.col("root") != F.col("other_root"))
+                           & ((F.col("root") == F.col("largest")) | (F.col("node") < F.col("other_node")))
+                           & may_be_similar(F.col("size"), F.col("at"), F.col("other_size"), F.col("other_at")))
+                    .select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("hub"))
+                    .distinct())
+    # The text whose rare shingles end first has all that it shares up to there among the other's
+    # rare ones; only its remaining shingles can add to these.
+    a, b = (rare.select(F.col("node").alias(n), F.struct("size", "rare").alias(f"{n}_has")) for n in ("node", "hub"))
+    both = pairs.join(a, "node").join(b, "hub")
+    rest = F.greatest(*[F.col(f"{n}_has.size") - F.size(f"{n}_has.rare") for n in ("node", "hub")])
+    most = F.size(F.array_intersect("node_has.rare", "hub_has.rare")) + rest
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("node_has.size") + F.col("hub_has.size"))
+    return both.where(most >= needed - 1e-6).select("node", "hub")
+
+
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose texts are similar enough."""
     texts = docs.select("doc_id", "text")
@@ -334,11 +372,13 @@ def duplicate_class_of(docs: DataFrame) -> DataFrame:
                         .where("doc_id != node").select("doc_id", "node"))
     classes = components(links.union(copies))
     apart = stored(docs.select(F.col("doc_id").alias("node"), "text")
-                       .join(unsettled(shared, classes), "node"), "unsettled")
+                       .join(unsettled(shared, classes).select("node"), "node"), "unsettled")
     if not apart.isEmpty():
-        more = stored(verified(close_pairs(apart), apart.withColumnRenamed("node", "doc_id")), "more-links")
-        if not more.isEmpty():
-            classes = components(classes.union(more))
+        texts, rare = apart.withColumnRenamed("node", "doc_id"), rare_shingles(apart)
+        for pairs in (pairs_with_hubs, lambda shared: close_pairs(shared, rare)):
+            more = stored(verified(pairs(shared_shingles(rare, classes)), texts), "more-links")
+            if not more.isEmpty():
+                classes = components(classes.union(more))
     return (sketched.select("doc_id").join(classes.toDF("doc_id", "root"), "doc_id", "left")
                     .select("doc_id", F.coalesce("root", "doc_id").alias("class_id")))
 

@@ -78,6 +78,26 @@ def test_similar_pages_of_one_template_are_found(spark):
     assert got == {i + 1: i - 499 if i >= 500 else i + 1 for i in range(560)}
 
 
+def test_similar_pages_are_found_though_all_their_parts_are_common(spark):
+    rng = random.Random(9)
+    template = prose(rng, 90)
+    first, second = ([prose(rng, 24) for _ in range(16)] for _ in range(2))
+    pages = [f"{a} {template} {b} {template[-60:]}" for a in first for b in second]
+    # Two versions of each page, which differ in their last words.
+    texts = [f"{page} {prose(rng, 10)}" for page in pages for _ in range(2)]
+    alike, limit = near_duplicates.similarity, near_duplicates.SIMILARITY
+    assert min(map(alike, texts[::2], texts[1::2])) >= limit
+    assert max(alike(texts[0], text) for text in texts[2:]) < limit
+    docs = docs_of(spark, texts)
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_class_of(docs).collect()}
+    assert got == {i + 1: i // 2 * 2 + 1 for i in range(len(texts))}
+    # Also without signatures, which link many of them before.
+    rare = near_duplicates.rare_shingles(docs.select(F.col("doc_id").alias("node"), "text"))
+    shared = near_duplicates.shared_shingles(rare, spark.createDataFrame([], "node long, root long"))
+    assert {(i + 1, i + 2) for i in range(0, len(texts), 2)} <= {
+        tuple(pair) for pair in near_duplicates.close_pairs(shared, rare).collect()}
+
+
 def test_signatures_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(3)
     elements = rng.integers(1, 2**62, 90).astype(np.uint64)
