@@ -7,6 +7,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from brewlens.operators.validation import check_reviews, check_signups, error_rows
 from brewlens.plans import imports, writes
@@ -212,3 +213,22 @@ def test_creates_in_two_batches_equal_one_batch(spark, small_root, tmp_path):
     cols = [f.name for f in REVIEWS.fields]
     assert sorted(stepwise.join(t.beer_reviews.select("review_id"), "review_id", "left_anti")
                   .select(*cols).collect()) == sorted(whole.select(*cols).collect())
+
+
+def test_creates_are_checked_by_many_tasks(spark):
+    rows = [(n, 1, "create", f'{{"review_beer": {n % 2 + 1}}}', None) for n in range(400)]
+    requests = spark.createDataFrame(rows, "request_id long, user_id long, action string, payload string, received_at timestamp")
+    beers = spark.createDataFrame([(1,), (2,)], "beer_id long")
+    reviews = spark.createDataFrame([(n, 1) for n in range(400)], "review_id long, review_user_id long")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        checked = check_reviews(requests, beers, reviews).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # Creates name no review, so the search for reviews must not gather them by that.
+    assert len(checked) == 400 and len({r.task for r in checked}) == 8
+    assert all(r.target_review_id is None and "review_beer" not in {e.field for e in r.errors} for r in checked)
