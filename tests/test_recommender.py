@@ -191,6 +191,23 @@ def test_similar_beers_equal_brute_force(fitted):
     assert all(both.get((b, a), s) == s for (a, b), s in both.items())
 
 
+def test_similar_beers_are_searched_nearby_and_completely(monkeypatch):
+    monkeypatch.setattr(als, "BOX", 50)
+    rng = np.random.default_rng(4)
+    factors = np.repeat(np.abs(rng.normal(0.3, 0.1, (4990, 10)) * [1, 1, 1, *[0.1] * 7]), 2, axis=0)  # all in pairs
+    factors /= als.lengths(factors)[:, None]
+    order = als.by_direction(factors)
+    assert sorted(order) == list(range(len(factors)))
+    asked = pd.DataFrame({"user_id": range(300), "features": list(factors[:300])})
+    compared, nearby = [], als.nearby
+    monkeypatch.setattr(als, "nearby", lambda *a: (compared.append(b[2].size) or b for b in nearby(*a)))
+    got = als.best_beers(asked, order, factors[order], 11, unit=True)
+    assert sum(compared) < 0.3 * 300 * len(factors)
+    for n, found in got.groupby("user_id"):
+        scores = als.products(factors[n], factors)
+        assert list(found.beer_id) == list(np.lexsort((np.arange(len(factors)), -scores))[:11])
+
+
 def test_list_changes(spark):
     def lists(rows):
         return spark.createDataFrame([(n, user, *beers, *[None] * (10 - len(beers)))
