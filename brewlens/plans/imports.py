@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.lookup import look_up
 from ..operators.numbering import number_rows
+from ..session import ensure_checkpoint_dir
 from ..sources import publish
 from ..sources.review_files import type_lines
 from ..sources.tables import Tables
@@ -18,7 +20,11 @@ def judge_lines(lines: DataFrame, accounts: DataFrame, beers: DataFrame) -> Data
     """Typed lines with their first ``problem``; unknown users and beers are problems too."""
     users = accounts.select(F.col("user_id").alias("review_user_id"), F.lit(True).alias("_user")).distinct()
     known = beers.select(F.col("beer_id").alias("review_beer_id"), F.lit(True).alias("_beer")).distinct()
-    typed = type_lines(lines).join(users, "review_user_id", "left").join(known, "review_beer_id", "left")
+    # Lines are typed once; the typed rows are then read by several joins.
+    ensure_checkpoint_dir(lines.sparkSession)
+    typed = type_lines(lines).checkpoint(eager=True)
+    typed = look_up(look_up(typed, users, "review_user_id", "line_no"), known, "review_beer_id", "line_no",
+                    counted=typed)
     problem = (F.when(F.col("problem").isNotNull(), F.col("problem"))
                 .when(F.col("_user").isNull(), F.lit("review_user_id: no such account"))
                 .when(F.col("_beer").isNull(), F.lit("review_beer_id: no such beer")))
