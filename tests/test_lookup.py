@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from brewlens.operators import lookup
+from brewlens.operators.validation import check_reviews
+from brewlens.sources.tables import Tables
 
 
 def test_rows_of_a_frequent_id_are_dealt_to_many_tasks(spark, monkeypatch):
@@ -25,3 +27,16 @@ def test_rows_of_a_frequent_id_are_dealt_to_many_tasks(spark, monkeypatch):
     tasks = [r.task for r in found if r.beer_id == 7]
     assert max(tasks.count(t) for t in set(tasks)) < 450
     assert len({r.task for r in found if r.beer_id is None}) > 4
+
+
+def test_requests_are_checked_without_sorting_all_reviews(spark, small_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = Tables(spark, small_root)
+        checked = check_reviews(t.review_requests, t.beers, t.beer_reviews)
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    reviews = [line for line in plan.splitlines() if "Join" in line and "review_id" in line]
+    assert reviews and not [line for line in reviews if "SortMergeJoin" in line]
