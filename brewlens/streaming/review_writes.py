@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from ..functions.scores import tenths
+from ..operators.lookup import held
 from ..operators.numbering import number_rows
 from ..operators.stats import ASPECTS, average_rate, beer_review_stats, mean_overall
 from ..operators.validation import SCORE_FIELDS, accepted, check_reviews
@@ -83,7 +84,7 @@ class ReviewFeed:
         update of each changed review in place of its stored state."""
         rows = self.t.beer_reviews.select(*REVIEW_COLUMNS).unionByName(self.created())
         latest = self.latest_changes()
-        return rows.join(latest.select("review_id"), "review_id", "left_anti").unionByName(
+        return rows.join(held(latest.select("review_id")), "review_id", "left_anti").unionByName(
             latest.select(*REVIEW_COLUMNS))
 
     def handle(self, batch: DataFrame, token: str) -> None:
@@ -105,7 +106,7 @@ class ReviewFeed:
             F.max(F.struct("request_id", "received_at", "review_beer_id", "review_overall",
                            *SCORE_FIELDS)).alias("_u"))
         authors = base.select("review_id", "review_user_id")
-        changed = latest.join(authors, "review_id").select(
+        changed = authors.join(held(latest), "review_id").select(
             "review_id", "review_user_id", F.col("_u.review_beer_id").alias("review_beer_id"),
             F.col("_u.received_at").alias("review_time"),
             F.col("_u.review_overall").alias("review_overall"),
@@ -121,7 +122,7 @@ class ReviewFeed:
             # or else in its stored state.
             earlier = self.latest_changes().join(changed.select("review_id"), "review_id",
                                                  "left_semi")
-            stored = base.join(changed.select("review_id"), "review_id", "left_semi").join(
+            stored = base.join(held(changed.select("review_id")), "review_id", "left_semi").join(
                 earlier.select("review_id"), "review_id", "left_anti")
             before = stored.select(*REVIEW_COLUMNS).unionByName(earlier.select(*REVIEW_COLUMNS))
             delta = (_stat_rows(created, 1).unionByName(_stat_rows(before, -1))
