@@ -64,6 +64,25 @@ def test_equal_scores_rank_by_beer_id_across_blocks(monkeypatch):
         assert list(got[got.user_id == u].beer_id) == [b for b, _ in want]
 
 
+def test_parts_of_beers_too_short_to_matter_are_not_searched(spark, monkeypatch):
+    monkeypatch.setattr(als, "BEERS_AT_ONCE", 100)
+    rng = np.random.default_rng(4)
+    factors = rng.random((1000, 4)).round(1) + 0.5
+    factors[np.arange(1000) % 7 > 0] /= 100  # 143 long ones, which two parts hold
+    wanted = rng.random((30, 4)) + 0.1
+    users = spark.createDataFrame([(n, row) for n, row in enumerate(wanted.tolist())], "user_id long, features array<double>")
+    beers = spark.createDataFrame([(n, 5000 - n, row) for n, row in enumerate(factors.tolist())],
+                                  "i int, beer_id long, features array<double>")
+    loaded, parts = [], als.beer_parts
+    monkeypatch.setattr(als, "beer_parts", lambda *a: (loaded.append(p) or p for p in parts(*a)))
+    got = als.best_ranked(users, beers, 1000, 10).toPandas()
+    assert len(loaded) <= 3
+    for u, features in enumerate(wanted):
+        scores = als.products(features, factors)
+        want = sorted(range(1000), key=lambda n: (-scores[n], 5000 - n))[:10]
+        assert list(got[got.user_id == u].sort_values("rank").beer_id) == [5000 - n for n in want]
+
+
 def test_users_stop_at_beers_too_short_to_matter(monkeypatch):
     monkeypatch.setattr(als, "BLOCK", 100)
     rng = np.random.default_rng(2)
