@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from brewlens.operators import lookup
 from brewlens.operators.validation import check_reviews
-from brewlens.sources.tables import Tables
+from brewlens.schemas import TABLES
 
 
 def test_rows_of_a_frequent_id_are_dealt_to_many_tasks(spark, monkeypatch):
@@ -29,12 +29,13 @@ def test_rows_of_a_frequent_id_are_dealt_to_many_tasks(spark, monkeypatch):
     assert len({r.task for r in found if r.beer_id is None}) > 4
 
 
-def test_requests_are_checked_without_sorting_all_reviews(spark, small_root):
+def test_requests_are_checked_without_sorting_all_reviews(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        t = Tables(spark, small_root)
-        checked = check_reviews(t.review_requests, t.beers, t.beer_reviews)
+        requests, beers, reviews = (spark.createDataFrame([], TABLES[name]) for name in (
+            "review_requests", "beers", "beer_reviews"))
+        checked = check_reviews(requests, beers, reviews)
         plan = checked._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
