Number review histories with one shuffle by user

Symptom: review_history wrote 625 MB and read 773 MB of shuffle for 0.07 GB of tables.
Evidence: Reviews were dealt by beer, by ranges of user and time, and once more by user and range to look up where each user's range starts, with all score columns kept in a checkpoint between.
Fix: number_rows can be told where to count group sizes; groups of up to 100,000 rows are dealt by key once and numbered by a window, larger ones still in ranges. History rows keep only the columns shown.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 569 s, shuffle 6.33 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.73 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 3935 -> 2597 s, shuffle 35.90 -> 17.56 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.39 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 370 -> 338 MB; with hot keys, at 1 GB of input CPU 782 -> 680 s, shuffle 5.77 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.12 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 269 -> 201 MB.

@@ -1,4 +1,4 @@
-"""Row numbering that never puts a whole group into one task.
+"""Row numbering that never puts a large group into one task.
 
 ``row_number()`` over ``Window.partitionBy(key)`` sorts every row of a key in a
 single task, and a global ``row_number()`` sorts the whole input in one task.
@@ -13,6 +13,10 @@ The range-partitioned, tagged rows are checkpointed to the shared checkpoint
 folder before they are used twice (for the chunk sizes and for the rows
 themselves): both uses must see the same partition of every row, and the cut
 lineage also means a lost executor cannot change the numbering.
+
+Most groups are small, though, and a task numbers those fastest by itself. Where
+the size of every group is cheap to find out, only the large ones take the way
+above; the rest are dealt by key once, without a checkpoint.
 """
 
 from __future__ import annotations
@@ -23,19 +27,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .lookup import ROWS_TOGETHER
 
 PAGE_SIZE = 10
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                name: str = "position", partitions: int | None = None) -> DataFrame:
+                name: str = "position", partitions: int | None = None,
+                counted: DataFrame | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... within each group of ``keys`` in ``order``.
 
     ``order`` must break every tie within a group (end it with a unique column)
     so that the numbering is the same on every run and after lost tasks.
-    ``keys`` must not be NULL. With no keys, rows are numbered globally.
+    Rows with a NULL key are left out. With no keys, rows are numbered globally.
+
+    ``counted`` has the same ``keys`` and about as many rows of each group as ``df``,
+    but is cheap to read. With it, groups of up to ``ROWS_TOGETHER`` rows are numbered
+    in one task each, and only larger ones are spread over several.
     """
     keys = list(keys)
+    if counted is None:
+        return number_ranges(df, keys, order, name, partitions, few_groups=not keys)
+    # At most one key for each ``ROWS_TOGETHER`` rows: a small table.
+    large = F.broadcast(counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                               .where(F.col("_n") > ROWS_TOGETHER).select(*keys))
+    some_large = not large.isEmpty()
+    small = df.dropna(subset=keys)
+    if some_large:
+        small = small.join(large, keys, "left_anti")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    out = small.withColumn(name, place.cast("bigint"))
+    if some_large:
+        out = out.unionByName(number_ranges(df.join(large, keys, "left_semi"), keys, order, name,
+                                            partitions, few_groups=True))
+    return out
+
+
+def number_ranges(df: DataFrame, keys: list[str], order: Sequence[Column], name: str,
+                  partitions: int | None, few_groups: bool) -> DataFrame:
+    """``number_rows`` for groups of any size, each spread over as many tasks as it takes.
+    ``few_groups``: there are hardly more groups than partitions."""
     sort_cols = [F.col(k) for k in keys] + list(order)
     ensure_checkpoint_dir(df.sparkSession)
     # Without an explicit count the range exchange follows the session's shuffle
@@ -52,8 +83,8 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     chunks = (chunks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
                     .drop("_n"))
-    if not keys:
-        # One row per partition: a bounded table, safe to broadcast.
+    if few_groups:
+        # About one row per partition: a bounded table, safe to broadcast.
         chunks = F.broadcast(chunks)
     out = tagged.join(chunks, [*keys, "_part"])
     out = out.withColumn(name, F.col("_seq") - F.col("_first") + F.col("_before") + F.lit(1))

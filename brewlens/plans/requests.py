@@ -119,13 +119,19 @@ def leaderboard_pages(spark: SparkSession, root: str) -> DataFrame:
 
 # -- review history -----------------------------------------------------------------------
 
-def history_rows(reviews: DataFrame, beers: DataFrame) -> DataFrame:
+def authors(reviews: DataFrame) -> DataFrame:
+    return reviews.select(F.col("review_user_id").alias("user_id"))
+
+
+def history_rows(reviews: DataFrame, beers: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Reviews of catalog beers with beer facts, numbered per user newest first
-    (ties by higher review id)."""
-    shown = reviews.join(beers.select(F.col("beer_id").alias("review_beer_id"), "beer_name",
+    (ties by higher review id). ``counted`` is as for ``number_rows``."""
+    written = reviews.select("review_id", F.col("review_user_id").alias("user_id"), "review_beer_id",
+                             "review_time", "review_overall")
+    shown = written.join(beers.select(F.col("beer_id").alias("review_beer_id"), "beer_name",
                                       "beer_style", "beer_image"), "review_beer_id")
-    shown = shown.withColumnRenamed("review_user_id", "user_id")
-    return number_rows(shown, ["user_id"], [F.desc("review_time"), F.desc("review_id")])
+    return number_rows(shown, ["user_id"], [F.desc("review_time"), F.desc("review_id")],
+                       counted=counted)
 
 
 def history_columns(df: DataFrame) -> list:
@@ -137,7 +143,8 @@ def history_columns(df: DataFrame) -> list:
 def review_history(spark: SparkSession, root: str) -> DataFrame:
     """Every user's complete review history, newest first, numbered into pages of ten."""
     t = Tables(spark, root)
-    h = with_page(history_rows(t.beer_reviews, t.beers), "position", "page")
+    h = with_page(history_rows(t.beer_reviews, t.beers, counted=authors(t.beer_reviews)),
+                  "position", "page")
     return h.select("user_id", "position", "page", *history_columns(h))
 
 

@@ -37,11 +37,13 @@ def test_request_filters_reach_the_scan(spark, small_root):
 
 def test_history_is_not_numbered_in_one_partition(spark, small_root):
     df = requests.review_history(spark, small_root)
-    # Rows are numbered from a checkpoint of range-partitioned data; the only
-    # windows left run on the per-(user, partition) chunk table.
+    # A task numbers whole users, whose rows are dealt by user; those with very many
+    # reviews are numbered from a checkpoint of range-partitioned data instead.
     plan = _plan(df)
     for window in re.finditer(r"Window \[.*", plan):
         assert "_n" in window.group(0)
+        assert "windowspecdefinition(user_id" in window.group(0)
+    assert "SinglePartition" not in plan
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
