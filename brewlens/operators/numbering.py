Deal only the asked part of review histories by page

Symptom: review_history_pages wrote 638 MB and read 706 MB of shuffle for 0.09 GB of tables.
Evidence: All reviews of every caller, with names and all scores, were dealt by ranges, by user and range, and by user and page, though 0.5 of 2.1 million lie before the last page that their caller asks for.
Fix: Histories are dealt by user once and numbered with their size by a window, rows beyond the last page asked for are dropped there, and callers are kept in memory while reviews pass, instead of sorting the reviews.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 548 -> 432 s, shuffle 5.01 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.89 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 474 MB; at 6 GB of input CPU 2602 -> 1800 s, shuffle 37.45 -> 17.87 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 5.31 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 744 -> 370 MB; with hot keys, at 1 GB of input CPU 542 -> 656 s, shuffle 4.71 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.74 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 235 -> 458 MB.

@@ -34,7 +34,7 @@ PAGE_SIZE = 10
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 name: str = "position", partitions: int | None = None,
-                counted: DataFrame | None = None) -> DataFrame:
+                counted: DataFrame | None = None, size: str | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... within each group of ``keys`` in ``order``.
 
     ``order`` must break every tie within a group (end it with a unique column)
@@ -44,10 +44,11 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ``counted`` has the same ``keys`` and about as many rows of each group as ``df``,
     but is cheap to read. With it, groups of up to ``ROWS_TOGETHER`` rows are numbered
     in one task each, and only larger ones are spread over several.
+    ``size``, if given, is a column to add with the number of rows in the group.
     """
     keys = list(keys)
     if counted is None:
-        return number_ranges(df, keys, order, name, partitions, few_groups=not keys)
+        return number_ranges(df, keys, order, name, partitions, size, few_groups=not keys)
     # At most one key for each ``ROWS_TOGETHER`` rows: a small table.
     large = F.broadcast(counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                                .where(F.col("_n") > ROWS_TOGETHER).select(*keys))
@@ -55,16 +56,18 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     small = df.dropna(subset=keys)
     if some_large:
         small = small.join(large, keys, "left_anti")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    out = small.withColumn(name, place.cast("bigint"))
+    group = Window.partitionBy(*keys)
+    out = small.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("bigint"))
+    if size:
+        out = out.withColumn(size, F.count(F.lit(1)).over(group))
     if some_large:
         out = out.unionByName(number_ranges(df.join(large, keys, "left_semi"), keys, order, name,
-                                            partitions, few_groups=True))
+                                            partitions, size, few_groups=True))
     return out
 
 
 def number_ranges(df: DataFrame, keys: list[str], order: Sequence[Column], name: str,
-                  partitions: int | None, few_groups: bool) -> DataFrame:
+                  partitions: int | None, size: str | None, few_groups: bool) -> DataFrame:
     """``number_rows`` for groups of any size, each spread over as many tasks as it takes.
     ``few_groups``: there are hardly more groups than partitions."""
     sort_cols = [F.col(k) for k in keys] + list(order)
@@ -81,8 +84,10 @@ def number_ranges(df: DataFrame, keys: list[str], order: Sequence[Column], name:
     chunks = (tagged.groupBy(*keys, "_part")
                     .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (chunks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-                    .drop("_n"))
+    chunks = chunks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if size:
+        chunks = chunks.withColumn(size, F.sum("_n").over(Window.partitionBy(*keys)))
+    chunks = chunks.drop("_n")
     if few_groups:
         # About one row per partition: a bounded table, safe to broadcast.
         chunks = F.broadcast(chunks)

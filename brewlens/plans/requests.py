@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import image_url, iso_utc_text
 from ..operators.lists import slot_rows
-from ..operators.numbering import number_rows, page_count, requested_page, with_page
+from ..operators.lookup import held
+from ..operators.numbering import PAGE_SIZE, number_rows, page_count, requested_page, with_page
 from ..operators.search import NAME_TERM, STYLE_TERM, normalise_terms, search_catalog
 from ..operators.stats import ASPECTS, average_rate, beer_review_stats, with_catalog_stats
 from ..schemas import SLOT_COLUMNS
@@ -123,15 +124,15 @@ def authors(reviews: DataFrame) -> DataFrame:
     return reviews.select(F.col("review_user_id").alias("user_id"))
 
 
-def history_rows(reviews: DataFrame, beers: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+def history_rows(reviews: DataFrame, beers: DataFrame, counted: DataFrame,
+                 size: str | None = None) -> DataFrame:
     """Reviews of catalog beers with beer facts, numbered per user newest first
-    (ties by higher review id). ``counted`` is as for ``number_rows``."""
-    written = reviews.select("review_id", F.col("review_user_id").alias("user_id"), "review_beer_id",
-                             "review_time", "review_overall")
+    (ties by higher review id). ``counted`` and ``size`` are as for ``number_rows``."""
+    written = reviews.drop(*[f"review_{a}" for a in ASPECTS]).withColumnRenamed("review_user_id", "user_id")
     shown = written.join(beers.select(F.col("beer_id").alias("review_beer_id"), "beer_name",
                                       "beer_style", "beer_image"), "review_beer_id")
     return number_rows(shown, ["user_id"], [F.desc("review_time"), F.desc("review_id")],
-                       counted=counted)
+                       counted=counted, size=size)
 
 
 def history_columns(df: DataFrame) -> list:
@@ -152,12 +153,13 @@ def review_history_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every review-history request's page of the caller's reviews."""
     t = Tables(spark, root)
     req = route_requests(t.api_requests, "beer_review").select("request_id", "user_id", "page")
-    callers = req.select(F.col("user_id").alias("review_user_id")).distinct()
-    reviews = t.beer_reviews.join(callers, "review_user_id", "left_semi")
-    h = history_rows(reviews, t.beers)
-    totals = h.groupBy("user_id").agg(F.max("position").alias("total_count"))
-    pages = paged(h, ["user_id"], req.select("user_id", "page").distinct())
-    out = req.join(pages, ["user_id", "page"]).join(totals, "user_id")
+    callers = req.groupBy(F.col("user_id").alias("review_user_id")).agg(F.max("page").alias("last_page"))
+    h = history_rows(t.beer_reviews.join(held(callers), "review_user_id"), t.beers,
+                     counted=authors(t.beer_reviews), size="total_count")
+    # Most callers ask for their first pages only, so most reviews need not be dealt by page.
+    asked = h.where(F.col("position") <= F.col("last_page").cast("bigint") * PAGE_SIZE)
+    pages = paged(asked, ["user_id"], req.select("user_id", "page").distinct())
+    out = req.join(pages, ["user_id", "page"])
     return out.select("request_id", F.col("page_position").alias("position"), "total_count",
                       *history_columns(out))
 
