Store distinct catalog searches before looking them up

Symptom: beer_catalog_pages took 194 CPU seconds a GB and read 14.5 million rows over 0.09 GB of tables.
Evidence: A third of the CPU time went into an index of every beer's substrings, shuffled to drop repeats before any search was looked up in it, though few searches need it; the requests were read nine times, mostly for the same searches.
Fix: The distinct searches are written once and read back, so Spark sends them to the tasks that read the catalog when they are few; each beer's repeated substrings are dropped where they arise. list_request_envelopes uses the same search.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 661 -> 429 s, shuffle 0.76 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.34 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 637 -> 172 MB; at 6 GB of input CPU 1930 -> 1183 s, shuffle 5.02 -> 1.69 GB, spill 1.73 -> 0.00 GB, read 3.02 -> 2.03 GB, longest task 80 -> 72 s, peak JVM execution memory of a task 1040 -> 604 MB.

@@ -7,6 +7,10 @@ characters, and a term is joined on its own first ``GRAM`` characters. Any
 field containing the term contains that prefix, so the equi-join returns a
 superset of the matches, which ``contains`` then confirms. '%' and '_' are
 ordinary characters. An empty or NULL term matches everything and needs no join.
+
+The distinct searches are stored before they are joined. Requests are then read
+once, and Spark knows how many searches there are: if few, they are sent to the
+tasks that read the catalog, and the index is never shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 GRAM = 3
 NAME_TERM = "beer_name_term"
 STYLE_TERM = "beer_style_term"
@@ -21,7 +27,7 @@ STYLE_TERM = "beer_style_term"
 
 def gram_index(items: DataFrame, id_col: str, text_col: str, gram: int = GRAM) -> DataFrame:
     """``(id, gram)`` for each distinct substring of 1..``gram`` characters of the
-    lower-cased text."""
+    lower-cased text. An id stored twice has its substrings twice."""
     low = F.lower(F.col(text_col))
     starts = F.sequence(F.lit(1), F.greatest(F.length(low), F.lit(1)))
     exploded = items.select(F.col(id_col).alias("_id"), low.alias("_low"),
@@ -29,9 +35,10 @@ def gram_index(items: DataFrame, id_col: str, text_col: str, gram: int = GRAM) -
     sizes = F.array(*[F.lit(k) for k in range(1, gram + 1)])
     grams = exploded.select("_id", "_low", "_start", F.explode(sizes).alias("_k"))
     grams = grams.where(F.col("_start") + F.col("_k") - 1 <= F.length("_low"))
-    return (grams.select(F.col("_id").alias(id_col),
-                         F.substring("_low", F.col("_start"), F.col("_k")).alias("gram"))
-                 .distinct())
+    grams = grams.withColumn("gram", F.substring("_low", F.col("_start"), F.col("_k")))
+    # A substring counts where it occurs first, so no shuffle is needed to drop repeats.
+    return (grams.where(F.instr("_low", F.col("gram")) == F.col("_start"))
+                 .select(F.col("_id").alias(id_col), "gram"))
 
 
 def match_terms(items: DataFrame, terms: DataFrame, id_col: str, text_col: str,
@@ -41,7 +48,7 @@ def match_terms(items: DataFrame, terms: DataFrame, id_col: str, text_col: str,
     probe = terms.select(F.col(term_col), F.lower(F.col(term_col)).alias("_low_term"))
     probe = probe.withColumn("gram", F.expr(f"substring(_low_term, 1, {gram})"))
     index = gram_index(items, id_col, text_col, gram)
-    candidates = probe.join(index, "gram")
+    candidates = probe.join(index, "gram").select(term_col, "_low_term", id_col).distinct()
     texts = items.select(id_col, F.lower(F.col(text_col)).alias("_text"))
     found = candidates.join(texts, id_col).where(F.col("_text").contains(F.col("_low_term")))
     return found.select(term_col, id_col)
@@ -57,7 +64,11 @@ def normalise_terms(df: DataFrame, name_col, style_col) -> DataFrame:
 def search_catalog(beers: DataFrame, queries: DataFrame) -> DataFrame:
     """``(beer_name_term, beer_style_term, beer_id)`` for every distinct query in
     ``queries`` (normalised terms) and each beer matching both terms."""
+    spark = beers.sparkSession
+    path = scratch_path(spark, "searches")
     q = queries.select(NAME_TERM, STYLE_TERM).distinct()
+    q.write.parquet(path)
+    q = spark.read.schema(q.schema).parquet(path)
     name_on = F.col(NAME_TERM) != ""
     style_on = F.col(STYLE_TERM) != ""
 
