Take the size of each catalog search from its numbering

Symptom: beer_catalog_pages took 167 CPU seconds a GB, part of it to find how many beers each search has.
Evidence: The numbered matches were grouped by search once more for their highest position, and every answered row was then joined with that total by both search texts.
Fix: number_rows returns the size of each group from the counts it already has, and the answers carry it along.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 661 -> 429 s, shuffle 0.76 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.34 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 637 -> 172 MB; at 6 GB of input CPU 1930 -> 1183 s, shuffle 5.02 -> 1.69 GB, spill 1.73 -> 0.00 GB, read 3.02 -> 2.03 GB, longest task 80 -> 72 s, peak JVM execution memory of a task 1040 -> 604 MB.

@@ -57,18 +57,15 @@ def beer_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     req = catalog_requests(t.api_requests).select("request_id", *TERMS, "page")
     matches = catalog_matches(t.beers, req)
-    numbered = number_rows(matches, TERMS, [F.asc("beer_id")])
-    # The last position of a search is its size; read from the numbered rows so
-    # the search runs once.
-    totals = numbered.groupBy(*TERMS).agg(F.max("position").alias("total_count"))
+    numbered = number_rows(matches, TERMS, [F.asc("beer_id")], size="total_count")
     pages = paged(numbered, TERMS, req.select(*TERMS, "page").distinct())
     beers = t.beers.select("beer_id", "beer_name", "beer_style", "beer_image")
     stats = beer_review_stats(t.beer_reviews, aspects=False)
     shown = (pages.join(beers, "beer_id").join(stats, "beer_id", "left")
-                  .select(*TERMS, "page", "page_position", "beer_id", "beer_name", "beer_style",
+                  .select(*TERMS, "page", "page_position", "total_count", "beer_id", "beer_name", "beer_style",
                           average_rate().alias("average_rate"),
                           image_url("beer_image").alias("beer_image")))
-    out = req.join(shown, [*TERMS, "page"]).join(totals, TERMS)
+    out = req.join(shown, [*TERMS, "page"])
     return out.select("request_id", F.col("page_position").alias("position"), "total_count",
                       "beer_id", "beer_name", "beer_style", "average_rate", "beer_image")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlens.operators.search import normalise_terms, search_catalog
-from brewlens.plans.requests import catalog_matches, catalog_requests
+from brewlens.plans.requests import beer_catalog_pages, catalog_matches, catalog_requests
 from brewlens.sources.tables import Tables
 
 # Made-up beers: one stored twice, two that share an id, and some without name, style or id.
@@ -55,3 +55,8 @@ def test_few_searches_need_no_shuffle_of_the_index(spark, small_root):
     assert "/api_requests.parquet" not in plan
     assert "BroadcastHashJoin [gram" in plan and "SortMergeJoin [gram" not in plan
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "gram#" in line]
+
+
+def test_pages_take_the_size_of_a_search_from_its_numbering(spark, small_root):
+    plan = beer_catalog_pages(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "total_count" in plan and "max(position" not in plan
